@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from txnrisk.columns import LABEL_COL
 
@@ -14,29 +13,25 @@ from txnrisk.columns import LABEL_COL
 def approx_column_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact null share and HyperLogLog++ distinct estimate for every column, in one pass.
 
-    With a relative standard deviation of 1 percent, a 5 percent error is five
-    standard deviations away; an all-null column estimates to exactly 0.
+    Columns are unpivoted into ``(column_name, value)`` pairs and aggregated
+    per column, so each task keeps one sketch per column (a single row holding
+    one sketch per column would need a buffer with tens of thousands of
+    fields).  With a relative standard deviation of 1 percent, a 5 percent
+    error is five standard deviations away; an all-null column estimates to
+    exactly 0.
     """
-    cols = df.columns
+    from txnrisk.operators.profile import as_text
 
-    def missing(c):
-        m = F.col(c).isNull()
-        if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType)):
-            m = m | F.isnan(c)
-        return m
-
-    def present(c):
-        if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType)):
-            return F.when(~F.isnan(c), F.col(c) + F.lit(0.0))
-        return F.col(c)
-
-    agg = df.agg(F.count(F.lit(1)).alias("__rows"),
-                 *[F.sum(missing(c).cast("long")).alias(f"__m{i}") for i, c in enumerate(cols)],
-                 *[F.approx_count_distinct(present(c), rsd).alias(f"__d{i}") for i, c in enumerate(cols)])
-    rows = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"__m{i}").alias("m"),
-                                       F.col(f"__d{i}").alias("approx_distinct")) for i, c in enumerate(cols)]))
-    return agg.select("__rows", rows).select(
-        "column_name", F.when(F.col("__rows") > 0, F.col("m") / F.col("__rows")).alias("null_fraction"),
+    cols = df.columns
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), as_text(df, c).alias("value"))
+                                for c in cols])).alias("kv")
+    per_col = (df.select(pairs).select("kv.column_name", "kv.value")
+               .groupBy("column_name")
+               .agg(F.count(F.lit(1)).alias("__rows"),
+                    F.count(F.when(F.col("value").isNull(), True)).alias("__nulls"),
+                    F.approx_count_distinct("value", rsd).alias("approx_distinct")))
+    return per_col.select(
+        "column_name", F.when(F.col("__rows") > 0, F.col("__nulls") / F.col("__rows")).alias("null_fraction"),
         F.col("approx_distinct").cast("long").alias("approx_distinct"))
 
 
