@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from txnrisk.columns import ID_COL, TIME_COL
 from txnrisk.sources.sinks import latest_version, write_table
 
-DAY = F.floor(F.col(TIME_COL) / 86400).cast("long")
 STATE_SCHEMA = "card1 long, transactions long, amount_sum double, amount_mean double, m2 double, last_dt long"
 
 
@@ -56,7 +55,7 @@ def merge_days(spark: SparkSession, table_dir: str, transactions: DataFrame) ->
     ledger_path = latest_version(spark, f"{table_dir}/days")
     current = spark.read.parquet(state_path) if state_path else spark.createDataFrame([], STATE_SCHEMA)
     ledger = spark.read.parquet(ledger_path) if ledger_path else spark.createDataFrame([], "day long")
-    rows = transactions.withColumn("day", DAY).join(ledger, "day", "left_anti").dropDuplicates([ID_COL])
+    rows = transactions.withColumn("day", F.floor(F.col(TIME_COL) / 86400).cast("long")).join(ledger, "day", "left_anti").dropDuplicates([ID_COL])
     new_days = rows.select("day").distinct().checkpoint(eager=True)
     if new_days.isEmpty():
         return 0
