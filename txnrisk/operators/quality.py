@@ -73,26 +73,32 @@ def identity_coverage(transactions: DataFrame, records: DataFrame, id_col: str =
         F.count(F.when(k >= 2, True)).alias("conflicting_keys"))
 
 
-def row_digest(df: DataFrame, cols: Sequence[str] | None = None):
-    """128-bit digest of a row that tells NULL from '' and 0 and keeps column positions.
+def row_digest_parts(df: DataFrame, cols: Sequence[str] | None = None) -> list:
+    """Four 32-bit slices of a 128-bit row digest that tells NULL from '' and 0 and keeps positions.
 
-    The row is rendered as JSON, where a NULL field is left out and every value
-    is tagged by its column name, then hashed with MD5.
+    Two differently seeded 64-bit xxhash values run over every value followed
+    by its null flag, so a NULL never hashes like a value and (a, NULL) never
+    like (NULL, a).  Hashing stays in generated code; no row is rendered as text.
     """
     cols = list(cols or df.columns)
-    return F.md5(F.to_json(F.struct(*[F.col(c) for c in cols])))
+    inputs = []
+    for c in cols:
+        inputs += [F.col(c), F.col(c).isNull()]
+    h1 = F.xxhash64(F.lit("row-digest-1"), *inputs)
+    h2 = F.xxhash64(F.lit("row-digest-2"), *inputs)
+    mask = F.lit(0xFFFFFFFF)
+    return [F.shiftrightunsigned(h1, 32), h1.bitwiseAND(mask), F.shiftrightunsigned(h2, 32), h2.bitwiseAND(mask)]
 
 
 def table_fingerprint(df: DataFrame, name: str) -> DataFrame:
     """Order-insensitive digest of a table's multiset of rows, plus its row count.
 
-    Each row's digest is cut into four 32-bit slices and each slice is summed
-    exactly (decimal) over all rows; the sums and the count are hashed into
-    the fingerprint.  Sums do not depend on row order or partitioning, and a
-    repeated row contributes once per copy.
+    Each row's 128-bit digest is cut into four 32-bit slices and each slice is
+    summed exactly (decimal) over all rows; the sums and the count are hashed
+    into the fingerprint.  Sums do not depend on row order or partitioning, and
+    a repeated row contributes once per copy.
     """
-    d = row_digest(df)
-    slices = [F.conv(F.substring(d, 1 + 8 * i, 8), 16, 10).cast("decimal(20,0)") for i in range(4)]
+    slices = [s.cast("decimal(20,0)") for s in row_digest_parts(df)]
     agg = df.agg(F.count(F.lit(1)).alias("row_count"), *[F.sum(s).alias(f"s{i}") for i, s in enumerate(slices)])
     text = F.concat_ws(":", F.col("row_count").cast("string"),
                        *[F.coalesce(F.col(f"s{i}").cast("string"), F.lit("0")) for i in range(4)])
