@@ -210,3 +210,13 @@ def test_score_distribution_lists_all_bins(spark):
     df = spark.createDataFrame([(1, 1.0), (0, 0.05), (0, 0.0)], "isFraud int, score double")
     out = {(r["isFraud"], r["bin"]): r["row_count"] for r in metrics.score_distribution(df).collect()}
     assert len(out) == 20 and out[(1, 9)] == 1 and out[(0, 0)] == 2 and out[(0, 5)] == 0
+
+
+def test_basic_helpers(spark):
+    from txnrisk.operators import basic
+    trials = spark.createDataFrame([(1, 0.7), (2, None), (3, 0.8), (4, 0.8)], "trial int, valid_auc double")
+    assert rows(basic.best_trials(trials, "valid_auc", 3).select("rank", "trial")) == [(1, 3), (2, 4), (3, 1)]
+    df = spark.createDataFrame([(1, 1), (2, 0), (3, None)], "TransactionID long, isFraud int")
+    assert basic.filter_class(df, 1).count() == 1 and basic.filter_class(df, 0).count() == 1
+    assert basic.drop_present(df, ["isFraud", "absent"]).columns == ["TransactionID"]
+    assert basic.union_rows(df, df).count() == 6

@@ -14,11 +14,14 @@ from txnrisk.operators.positions import running_totals
 def duplicate_keys(raw: DataFrame, id_col: str = ID_COL) -> DataFrame:
     """Keys found in more than one row: copies (rows) and versions (distinct rows, nulls equal).
 
-    One aggregation shuffled on the key; the distinct count compares whole rows.
+    Rows are compared through a 128-bit digest of all their values and null
+    flags, so the one shuffle on the key moves three numbers per row instead of
+    the whole row.
     """
-    row = F.struct(*[F.col(c) for c in raw.columns])
-    return (raw.where(F.col(id_col).isNotNull()).groupBy(id_col)
-            .agg(F.count(F.lit(1)).alias("copies"), F.countDistinct(row).alias("versions"))
+    h1, h2 = _row_hashes(raw)
+    keyed = raw.where(F.col(id_col).isNotNull()).select(id_col, h1.alias("__h1"), h2.alias("__h2"))
+    return (keyed.groupBy(id_col)
+            .agg(F.count(F.lit(1)).alias("copies"), F.countDistinct("__h1", "__h2").alias("versions"))
             .where(F.col("copies") > 1))
 
 
@@ -73,6 +76,15 @@ def identity_coverage(transactions: DataFrame, records: DataFrame, id_col: str =
         F.count(F.when(k >= 2, True)).alias("conflicting_keys"))
 
 
+def _row_hashes(df: DataFrame, cols: Sequence[str] | None = None):
+    """Two differently seeded 64-bit hashes over every value followed by its null flag."""
+    cols = list(cols or df.columns)
+    inputs = []
+    for c in cols:
+        inputs += [F.col(c), F.col(c).isNull()]
+    return F.xxhash64(F.lit("row-digest-1"), *inputs), F.xxhash64(F.lit("row-digest-2"), *inputs)
+
+
 def row_digest_parts(df: DataFrame, cols: Sequence[str] | None = None) -> list:
     """Four 32-bit slices of a 128-bit row digest that tells NULL from '' and 0 and keeps positions.
 
@@ -80,12 +92,7 @@ def row_digest_parts(df: DataFrame, cols: Sequence[str] | None = None) -> list:
     by its null flag, so a NULL never hashes like a value and (a, NULL) never
     like (NULL, a).  Hashing stays in generated code; no row is rendered as text.
     """
-    cols = list(cols or df.columns)
-    inputs = []
-    for c in cols:
-        inputs += [F.col(c), F.col(c).isNull()]
-    h1 = F.xxhash64(F.lit("row-digest-1"), *inputs)
-    h2 = F.xxhash64(F.lit("row-digest-2"), *inputs)
+    h1, h2 = _row_hashes(df, cols)
     mask = F.lit(0xFFFFFFFF)
     return [F.shiftrightunsigned(h1, 32), h1.bitwiseAND(mask), F.shiftrightunsigned(h2, 32), h2.bitwiseAND(mask)]
 

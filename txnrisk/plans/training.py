@@ -22,6 +22,7 @@ from txnrisk.columns import (HOLDOUT_VALID_FRACTION, ID_COL, LABEL_COL, N_FOLDS,
 from txnrisk.model import boosting
 from txnrisk.model.inputs import InputEncoding, encode_inputs, fit_encoding, max_categories
 from txnrisk.operators import positions
+from txnrisk.operators.basic import best_trials
 from txnrisk.operators.joins import fill_template
 from txnrisk.operators.metrics import auc_value
 from txnrisk.operators.predictions import average_fold_scores, in_fold_scores
@@ -271,6 +272,7 @@ def parameter_search(spark: SparkSession, data_dir: str, run_dir: str, trials: i
                                             "min_data_in_leaf int, feature_fraction double, subsample double, "
                                             "valid_auc double, best_so_far double")
     sinks.write_table(trials_df, f"{run_dir}/trials")
+    sinks.write_table(best_trials(trials_df, "valid_auc", 1), f"{run_dir}/best_parameters")
     return trials_df
 
 
@@ -297,4 +299,5 @@ def sampling_study(spark: SparkSession, data_dir: str, run_dir: str, fractions=N
     fit_part.unpersist()
     out = spark.createDataFrame(rows, "perc double, sample_rows long, train_auc double, valid_auc double")
     sinks.write_table(out, f"{run_dir}/sampling_study")
+    sinks.write_table(best_trials(out, "valid_auc", 5, tie_col="perc"), f"{run_dir}/best_fractions")
     return out
