@@ -3,12 +3,17 @@
 The library never invents storage locations on a cluster: job outputs that the
 caller does not place explicitly go under the session's checkpoint folder
 (``spark.checkpoint.dir``), which a cluster points at shared storage.  Only a
-local-mode session without that setting gets a fresh temporary folder.
+local-mode session without that setting gets a folder of its own under the
+system temporary directory; it is the same folder for every local session of
+the same user, so a separate job (say, scoring with a saved model) finds what
+an earlier job stored.
 """
 
 from __future__ import annotations
 
+import getpass
 import hashlib
+import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -50,16 +55,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir`` or the context's checkpoint folder.  A
-    local-mode session without one gets a fresh temporary folder, which is then
-    registered so later calls agree; any other session must name one.
+    local-mode session without one gets a stable per-user folder under the
+    system temporary directory, which is then registered so later calls agree;
+    any other session must name one.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         try:
-            root = sc.getCheckpointDir()
+            ctx_dir = sc.getCheckpointDir()
         except Exception:
-            root = None
+            ctx_dir = None
+        # the context appends a random sub-folder per application; its parent is the stable location
+        root = ctx_dir.rstrip("/").rsplit("/", 1)[0] if ctx_dir else None
     if root:
         root = root.rstrip("/")
         try:
@@ -71,7 +79,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
-    root = tempfile.mkdtemp(prefix="txnrisk-")
+    try:
+        user = getpass.getuser()
+    except Exception:
+        user = "user"
+    root = os.path.join(tempfile.gettempdir(), f"txnrisk-{user}")
+    os.makedirs(root, exist_ok=True)
     sc.setCheckpointDir(root)
     spark.conf.set("spark.checkpoint.dir", root)
     return root
