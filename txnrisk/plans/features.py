@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.columns import (ID_COL, LABEL_COL, PROTECTED_COLS, TIME_COL, V0_COUNT_KEYS, V0_LISTED_CATEGORICALS,
                              V0_RATIO_KEYS, V0_RATIO_VALUES, V1_BASE_COLS, V1_CATEGORICAL_COLS, V1_DOMAIN_COLS)
-from txnrisk.operators.encoding import expand_domains, ordinal_encode, ordinal_fit
+from txnrisk.operators.encoding import expand_domains, materialize, ordinal_encode, ordinal_fit
 from txnrisk.operators.groups import add_group_features
 from txnrisk.operators.joins import enrich
 from txnrisk.operators.profile import flag_uninformative, profile_columns
@@ -107,7 +107,7 @@ def v1_frames(spark: SparkSession, data_dir: str, dictionary: DataFrame | None =
         label = F.col(LABEL_COL) if s == "train" else F.lit(None).cast("int").alias(LABEL_COL)
         frames[s] = expand_domains(tx.select(ID_COL, TIME_COL, *V1_BASE_COLS, label), V1_DOMAIN_COLS)
     if dictionary is None:
-        dictionary = ordinal_fit(frames["train"], V1_CATEGORICAL_COLS)
+        dictionary = materialize(ordinal_fit(frames["train"], V1_CATEGORICAL_COLS))
     encoded = {s: ordinal_encode(df, dictionary, V1_CATEGORICAL_COLS) for s, df in frames.items()}
     return encoded, dictionary
 
