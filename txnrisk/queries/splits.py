@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from txnrisk.columns import HOLDOUT_VALID_FRACTION, ID_COL, LABEL_COL, N_FOLDS, NEGATIVE_SAMPLE_SEED, TIME_COL
 from txnrisk.operators import positions
 from txnrisk.operators.joins import has_match
+from txnrisk.queries.tables import volume_by_time
+from txnrisk.session import job_dir
+from txnrisk.sources.sinks import write_table
 from txnrisk.sources.tables import read_raw, transactions
 
 
@@ -45,8 +48,16 @@ def split_balance_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_split_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five time cuts where the fraud rates before and after are closest."""
-    return positions.best_splits(positions.split_balance_curve(_labelled(spark, data_dir), 100), 5)
+    """The five time cuts where the fraud rates before and after are closest.
+
+    The study also stores, beside its result, the rows per time value of each
+    split, which shows the periods train and test cover.
+    """
+    out_dir = job_dir(spark, "time_split_study", data_dir)
+    best = positions.best_splits(positions.split_balance_curve(_labelled(spark, data_dir), 100), 5)
+    write_table(volume_by_time(spark, data_dir), f"{out_dir}/volume_by_time")
+    path = write_table(best, f"{out_dir}/best_cuts")
+    return spark.read.parquet(path)
 
 
 def _fit_part(spark, data_dir):
