@@ -99,16 +99,26 @@ def build_features_v0(spark: SparkSession, data_dir: str, out_dir: str | None =
     return fs
 
 
-def v1_frames(spark: SparkSession, data_dir: str, dictionary: DataFrame | None = None):
-    """Feature set v1 frames for train and test, plus the dictionary fitted on train."""
+def v1_base(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Feature set v1 columns before encoding (domains split), per split."""
     frames = {}
     for s in SPLITS:
         tx = transactions(spark, data_dir, s)
         label = F.col(LABEL_COL) if s == "train" else F.lit(None).cast("int").alias(LABEL_COL)
         frames[s] = expand_domains(tx.select(ID_COL, TIME_COL, *V1_BASE_COLS, label), V1_DOMAIN_COLS)
+    return frames
+
+
+def v1_frames(spark: SparkSession, data_dir: str, dictionary: DataFrame | None = None):
+    """Feature set v1 frames for train and test, plus the dictionary (fitted on train unless given).
+
+    A given dictionary is taken as stored (read from files); a fitted one is
+    checkpointed once and shared by both splits.
+    """
+    frames = v1_base(spark, data_dir)
     if dictionary is None:
         dictionary = materialize(ordinal_fit(frames["train"], V1_CATEGORICAL_COLS))
-    encoded = {s: ordinal_encode(df, dictionary, V1_CATEGORICAL_COLS) for s, df in frames.items()}
+    encoded = {s: ordinal_encode(df, dictionary, V1_CATEGORICAL_COLS, stored=True) for s, df in frames.items()}
     return encoded, dictionary
 
 
@@ -119,15 +129,17 @@ V1_OUTPUT_COLS = [ID_COL, TIME_COL, "TransactionAmt", "ProductCD", "card1", "car
 
 def build_features_v1(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> FeatureSet:
     """Feature set v1: base columns, split domains, seven categoricals coded by first appearance in train."""
-    encoded, dictionary = v1_frames(spark, data_dir)
-    tables = {s: df.select(*V1_OUTPUT_COLS) for s, df in encoded.items()}
-    fs = FeatureSet(tables=tables, dictionary=dictionary)
-    if out_dir:
-        fs.dictionary_path = write_table(dictionary, f"{out_dir}/v1_dictionary")
-        fs.dictionary = spark.read.parquet(fs.dictionary_path)
-        encoded, _ = v1_frames(spark, data_dir, fs.dictionary)
-        for s, df in encoded.items():
-            fs.paths[s], fs.fingerprints[s] = _write_with_fingerprint(df.select(*V1_OUTPUT_COLS), out_dir,
-                                                                      f"{s}_features_v1")
-        fs.tables = {s: spark.read.parquet(p) for s, p in fs.paths.items()}
+    if not out_dir:
+        encoded, dictionary = v1_frames(spark, data_dir)
+        return FeatureSet(tables={s: df.select(*V1_OUTPUT_COLS) for s, df in encoded.items()},
+                          dictionary=dictionary)
+    frames = v1_base(spark, data_dir)
+    fs = FeatureSet(tables={})
+    fs.dictionary_path = write_table(ordinal_fit(frames["train"], V1_CATEGORICAL_COLS), f"{out_dir}/v1_dictionary")
+    fs.dictionary = spark.read.parquet(fs.dictionary_path)
+    encoded, _ = v1_frames(spark, data_dir, fs.dictionary)
+    for s, df in encoded.items():
+        fs.paths[s], fs.fingerprints[s] = _write_with_fingerprint(df.select(*V1_OUTPUT_COLS), out_dir,
+                                                                  f"{s}_features_v1")
+    fs.tables = {s: spark.read.parquet(p) for s, p in fs.paths.items()}
     return fs
