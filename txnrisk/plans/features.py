@@ -103,7 +103,7 @@ def v1_base(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Feature set v1 columns before encoding (domains split), per split."""
     frames = {}
     for s in SPLITS:
-        tx = transactions(spark, data_dir, s)
+        tx = transactions(spark, data_dir, s, TIME_COL, *V1_BASE_COLS, *([LABEL_COL] if s == "train" else []))
         label = F.col(LABEL_COL) if s == "train" else F.lit(None).cast("int").alias(LABEL_COL)
         frames[s] = expand_domains(tx.select(ID_COL, TIME_COL, *V1_BASE_COLS, label), V1_DOMAIN_COLS)
     return frames

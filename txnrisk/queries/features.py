@@ -24,7 +24,8 @@ def _union(frames) -> DataFrame:
 
 def enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train transactions left-joined to their identity records."""
-    joined = enrich(transactions(spark, data_dir, "train"), identity(spark, data_dir, "train"),
+    joined = enrich(transactions(spark, data_dir, "train", TIME_COL, "TransactionAmt", "card1"),
+                    identity(spark, data_dir, "train"),
                     flag_col="has_identity")
     return joined.select(ID_COL, TIME_COL, "TransactionAmt", "card1", "id_02", "DeviceType", "DeviceInfo",
                          "has_identity")
@@ -39,28 +40,29 @@ def v0_group_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_unusualness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each train amount relative to its card's and its card network's mean and deviation."""
-    return groups.amount_unusualness(transactions(spark, data_dir, "train"))
+    return groups.amount_unusualness(transactions(spark, data_dir, "train", "TransactionAmt", "card1", "card4"))
 
 
 def card_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-card train activity: size, amount mean and deviation, frauds, fraud rate, time span."""
-    return groups.card_activity(transactions(spark, data_dir, "train"))
+    return groups.card_activity(transactions(spark, data_dir, "train", "card1", "TransactionAmt", "isFraud", TIME_COL))
 
 
 def top_amount_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 train transactions with the largest amount relative to their card's mean."""
-    return groups.top_ratio_to_group_mean(transactions(spark, data_dir, "train"), 100)
+    return groups.top_ratio_to_group_mean(transactions(spark, data_dir, "train", "card1", "TransactionAmt"), 100)
 
 
 def email_domain_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payer and recipient mail domains split at the first dot, per split and transaction."""
-    return _union(expand_domains(transactions(spark, data_dir, s).select(ID_COL, *V1_DOMAIN_COLS))
+    return _union(expand_domains(transactions(spark, data_dir, s, *V1_DOMAIN_COLS))
                   .select(F.lit(s).alias("split"), ID_COL, "P_emaildomain_first", "P_emaildomain_rest",
                           "R_emaildomain_first", "R_emaildomain_rest") for s in SPLITS)
 
 
 def _v1_split(spark, data_dir, split):
-    return expand_domains(transactions(spark, data_dir, split), V1_DOMAIN_COLS)
+    cols = (TIME_COL, "ProductCD", "card4", "card6", *V1_DOMAIN_COLS)
+    return expand_domains(transactions(spark, data_dir, split, *cols), V1_DOMAIN_COLS)
 
 
 def ordinal_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:

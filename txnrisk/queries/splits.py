@@ -15,18 +15,18 @@ from txnrisk.sources.tables import read_raw, transactions
 
 
 def _labelled(spark, data_dir):
-    return transactions(spark, data_dir, "train").select(ID_COL, TIME_COL, LABEL_COL)
+    return transactions(spark, data_dir, "train", TIME_COL, LABEL_COL)
 
 
 def time_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero-based position of each train transaction in (time, key) order, and the count."""
-    tx = transactions(spark, data_dir, "train").select(ID_COL, TIME_COL)
+    tx = transactions(spark, data_dir, "train", TIME_COL)
     return positions.with_position(tx)
 
 
 def first_rows_by_time(spark: SparkSession, data_dir: str, n: int = 10_000) -> DataFrame:
     """The first n train transactions in time order, flagged when the full identity table has their key."""
-    tx = transactions(spark, data_dir, "train").select(ID_COL, TIME_COL, "TransactionAmt", LABEL_COL)
+    tx = transactions(spark, data_dir, "train", TIME_COL, "TransactionAmt", LABEL_COL)
     first = tx.orderBy(TIME_COL, ID_COL).limit(n)
     return has_match(first, read_raw(spark, data_dir, "train_identity"), ID_COL, "has_identity")
 

@@ -44,7 +44,7 @@ def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions keyed after a transaction with a later event time, per split."""
-    return _union(quality.late_arrivals(transactions(spark, data_dir, s))
+    return _union(quality.late_arrivals(transactions(spark, data_dir, s, TIME_COL))
                   .select(F.lit(s).alias("split"), "*") for s in SPLITS)
 
 
@@ -56,20 +56,20 @@ def identity_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def identity_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How transactions and identity records match per split."""
-    return _union(quality.identity_coverage(transactions(spark, data_dir, s), identity(spark, data_dir, s))
+    return _union(quality.identity_coverage(transactions(spark, data_dir, s, ID_COL), identity(spark, data_dir, s))
                   .select(F.lit(s).alias("split"), "*") for s in SPLITS)
 
 
 def volume_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct transactions per time value in each split."""
-    return _union(profile.volume_by_time(transactions(spark, data_dir, s), TIME_COL, s) for s in SPLITS)
+    return _union(profile.volume_by_time(transactions(spark, data_dir, s, TIME_COL), TIME_COL, s) for s in SPLITS)
 
 
 def split_time_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time range, size, day count and fraud count of each split."""
     frames = []
     for s in SPLITS:
-        tx = transactions(spark, data_dir, s)
+        tx = transactions(spark, data_dir, s, TIME_COL, *(["isFraud"] if s == "train" else []))
         frauds = F.count(F.when(F.col("isFraud") == 1, True)) if s == "train" else F.lit(None)
         frames.append(tx.agg(F.min(TIME_COL).alias("first_dt"), F.max(TIME_COL).alias("last_dt"),
                              F.count(F.lit(1)).alias("transactions"),
@@ -81,19 +81,19 @@ def split_time_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions per value of the raw categorical columns of train, most frequent first."""
-    return profile.value_counts(transactions(spark, data_dir, "train"), RAW_CATEGORICAL_COLS)
+    return profile.value_counts(transactions(spark, data_dir, "train", *RAW_CATEGORICAL_COLS), RAW_CATEGORICAL_COLS)
 
 
 def base_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and interpolated quartiles of the numeric base columns."""
-    return profile.numeric_summary(transactions(spark, data_dir, "train"), BASE_NUMERIC_COLS)
+    return profile.numeric_summary(transactions(spark, data_dir, "train", *BASE_NUMERIC_COLS), BASE_NUMERIC_COLS)
 
 
 def approx_numeric_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles with a guaranteed rank error of key numeric columns of train."""
-    return sketches.approx_quartiles(transactions(spark, data_dir, "train"), QUARTILE_COLS)
+    return sketches.approx_quartiles(transactions(spark, data_dir, "train", *QUARTILE_COLS), QUARTILE_COLS)
 
 
 def approx_top_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cards holding at least one percent of train transactions."""
-    return sketches.heavy_hitters(transactions(spark, data_dir, "train"), "card1", 0.01)
+    return sketches.heavy_hitters(transactions(spark, data_dir, "train", "card1"), "card1", 0.01)

@@ -72,7 +72,7 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     if not float_cols:
         return df
     return df.select([
-        F.when(~F.isnan(F.col(c)), F.col(c)).alias(c) if c in float_cols else F.col(c)
+        F.nanvl(F.col(c), F.lit(None).cast(df.schema[c].dataType)).alias(c) if c in float_cols else F.col(c)
         for c in df.columns
     ])
 
@@ -98,13 +98,20 @@ def read_raw(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet"
     return nan_to_null(df)
 
 
-def transactions(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
-    """Distinct transactions of one split.
+def transactions(spark: SparkSession, data_dir: str, split: str, *cols: str) -> DataFrame:
+    """Distinct transactions of one split, optionally only the key and the given columns.
 
-    Rows sharing a key are identical re-deliveries, so keeping one row per key
-    is exact; the shuffle is hash-partitioned on the unique key, hence even.
+    Rows sharing a key are identical re-deliveries (the tables promise it, and
+    ``duplicate_transactions`` reports any key whose copies differ), so the
+    distinct rows of a projection that includes the key are one row per key.
+    Projecting first keeps the scan and the shuffle as narrow as the job needs,
+    and ``distinct`` plans as a hash aggregate with map-side combining, where
+    keeping the first row per key would sort every row.
     """
-    return read_raw(spark, data_dir, f"{split}_transaction").dropDuplicates([ID_COL])
+    df = read_raw(spark, data_dir, f"{split}_transaction")
+    if cols:
+        df = df.select(*dict.fromkeys([ID_COL, *cols]))
+    return df.distinct()
 
 
 def identity(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
