@@ -105,13 +105,14 @@ def transactions(spark: SparkSession, data_dir: str, split: str, *cols: str) ->
     ``duplicate_transactions`` reports any key whose copies differ), so the
     distinct rows of a projection that includes the key are one row per key.
     Projecting first keeps the scan and the shuffle as narrow as the job needs,
-    and ``distinct`` plans as a hash aggregate with map-side combining, where
-    keeping the first row per key would sort every row.
+    and ``distinct`` on a few columns plans as a hash aggregate with map-side
+    combining.  Whole rows (no columns named) keep the first row per key
+    instead, which sorts on the key alone rather than hashing every column.
     """
     df = read_raw(spark, data_dir, f"{split}_transaction")
-    if cols:
-        df = df.select(*dict.fromkeys([ID_COL, *cols]))
-    return df.distinct()
+    if not cols:
+        return df.dropDuplicates([ID_COL])
+    return df.select(*dict.fromkeys([ID_COL, *cols])).distinct()
 
 
 def identity(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
