@@ -18,6 +18,12 @@ from txnrisk.columns import ID_COL, TIME_COL
 from txnrisk.sources.sinks import latest_version, write_table
 
 STATE_SCHEMA = "card1 long, transactions long, amount_sum double, amount_mean double, m2 double, last_dt long"
+TABLE_SCHEMA = ("card1 long, transactions long, amount_sum double, amount_mean double, amount_std double, "
+                "last_dt long")
+
+
+def has_table(spark: SparkSession, table_dir: str) -> bool:
+    return latest_version(spark, f"{table_dir}/cards") is not None
 
 
 def _batch_state(rows: DataFrame) -> DataFrame:

@@ -22,11 +22,24 @@ def ingest_identity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def card_stats_upsert(spark: SparkSession, data_dir: str, batches: int = 8) -> DataFrame:
-    """Per-card statistics maintained by merging batches of days in mixed order, one batch merged twice."""
+    """Per-card statistics maintained by merging batches of whole days.
+
+    The event days are cut into ``batches`` contiguous day ranges, merged
+    newest first (any order gives the same table), and the newest range is
+    merged a second time to show that re-merging changes nothing.
+    """
     table_dir = job_dir(spark, "card_stats", data_dir)
     raw = read_raw(spark, data_dir, "train_transaction").select("TransactionID", "TransactionDT",
                                                                   "TransactionAmt", "card1")
-    day_group = (F.floor(F.col("TransactionDT") / 86400) % batches)
-    for g in list(range(1, batches)) + [0, 1]:
-        upsert.merge_days(spark, table_dir, raw.where(day_group == g))
+    day = F.floor(F.col("TransactionDT") / 86400)
+    bounds = raw.agg(F.min(day).alias("lo"), F.max(day).alias("hi")).first()
+    if bounds["lo"] is None:
+        return upsert.card_table(spark, table_dir) if upsert.has_table(spark, table_dir) else \
+            spark.createDataFrame([], upsert.TABLE_SCHEMA)
+    lo, hi = int(bounds["lo"]), int(bounds["hi"])
+    width = max(1, -(-(hi - lo + 1) // batches))
+    starts = list(range(lo, hi + 1, width))
+    for start in reversed(starts):
+        upsert.merge_days(spark, table_dir, raw.where(day.between(start, start + width - 1)))
+    upsert.merge_days(spark, table_dir, raw.where(day.between(starts[-1], starts[-1] + width - 1)))
     return upsert.card_table(spark, table_dir)
