@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.model.boosting import BoostParams, best_round
 from txnrisk.plans import training
+from txnrisk.plans.features import build_features_v0
 
 
 def test_best_round_patience_rule():
@@ -28,3 +29,60 @@ def test_holdout_run_scores_and_saved_model(spark, data_root):
     assert joined.count() == rescored.count() == run.test_predictions.count()
     assert joined.where(F.col("prediction") != F.col("written")).count() == 0
     assert run.submission.count() == spark.read.parquet(f"{data_dir}/sample_submission.parquet").count()
+
+
+def test_stream_scores_equal_batch_scores_and_curve_marks_one_round(spark, data_root):
+    from pathlib import Path
+
+    import pyarrow.parquet as pq
+
+    from txnrisk.columns import ID_COL, TIME_COL, V1_CATEGORICAL_COLS, V1_DOMAIN_COLS
+    from txnrisk.model import boosting
+    from txnrisk.model.inputs import encode_inputs
+    from txnrisk.operators.encoding import expand_domains, ordinal_encode
+    from txnrisk.streaming import feeds
+
+    data_dir = data_root / "sf0.001"
+    run_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    run = training.run_holdout(spark, str(data_dir), run_dir, BoostParams(rounds=4, patience=20))
+    curve = run.curve.collect()
+    assert len(curve) == 4 and sum(1 for r in curve if r["is_best"]) == 1
+
+    feed = Path(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    pq.write_table(pq.read_table(data_dir / "test_transaction.parquet"), feed / "test_transaction_000.parquet")
+
+    def scorer(df):
+        v1 = expand_domains(df, V1_DOMAIN_COLS)
+        coded = ordinal_encode(v1, run.dictionary, V1_CATEGORICAL_COLS, stored=True)
+        return boosting.score(run.model, encode_inputs(coded, run.encoding, keep=[ID_COL, TIME_COL]),
+                              run.best_round, keep=[ID_COL, TIME_COL])
+
+    streamed = feeds.score_stream(spark, str(feed), tempfile.mkdtemp(prefix="run-", dir="/tmp"), scorer)
+    got = {r[ID_COL]: r["prediction"] for r in streamed.collect()}
+    want = {r[ID_COL]: r["prediction"] for r in run.test_predictions.collect()}
+    assert got == want
+
+
+def test_parameter_draws_in_range_and_reproducible():
+    draws = training.draw_parameters(50, seed=11)
+    assert draws == training.draw_parameters(50, seed=11)
+    for p in draws:
+        for name, (lo, hi, _) in training.SEARCH_SPACE.items():
+            assert lo <= p[name] <= hi
+
+
+def test_kfold_scores_every_row_once(spark, data_root):
+    data_dir = str(data_root / "sf0.001")
+    run = training.run_kfold(spark, data_dir, tempfile.mkdtemp(prefix="run-", dir="/tmp"),
+                             BoostParams(rounds=2, patience=20), k=5)
+    preds = run.predictions
+    oof = preds.where(F.col("kind") == "oof")
+    test = preds.where(F.col("kind") == "test")
+    v0 = build_features_v0(spark, data_dir).tables
+    # one prediction per feature row: a key with two identity records has two rows
+    assert oof.count() == v0["train"].count() and test.count() == v0["test"].count()
+    assert sorted(r["fold"] for r in oof.select("fold").distinct().collect()) == [0, 1, 2, 3, 4]
+    bounds = preds.agg(F.min("prediction"), F.max("prediction")).first()
+    assert 0.0 <= bounds[0] <= bounds[1] <= 1.0
+    metrics = {r["fold"]: r for r in run.metrics.collect()}
+    assert set(metrics) == {-1, 0, 1, 2, 3, 4} and metrics[-1]["train_auc"] is not None
