@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.columns import ID_COL
+from txnrisk.session import materialize
 
 
 def enrich(transactions: DataFrame, identity: DataFrame, on: str = ID_COL,
@@ -33,9 +34,20 @@ def enrich(transactions: DataFrame, identity: DataFrame, on: str = ID_COL,
     return out
 
 
-def has_match(left: DataFrame, right: DataFrame, on: str = ID_COL, flag_col: str = "has_identity") -> DataFrame:
-    """Flag each left row whose key appears in ``right`` (one output row per left row)."""
-    keys = right.select(on).where(F.col(on).isNotNull()).distinct().withColumn(flag_col, F.lit(True))
+def has_match(left: DataFrame, right: DataFrame, on: str = ID_COL, flag_col: str = "has_identity",
+              left_rows_bound: int | None = None) -> DataFrame:
+    """Flag each left row whose key appears in ``right`` (one output row per left row).
+
+    When the left side is known to hold at most ``left_rows_bound`` rows (a
+    top-n result, say), it is checkpointed once and its keys are broadcast into
+    a semi-join over ``right``, so only matching keys leave the large side
+    instead of all of them.
+    """
+    keys = right.select(on).where(F.col(on).isNotNull())
+    if left_rows_bound is not None:
+        left = materialize(left)
+        keys = keys.join(F.broadcast(left.select(on)), on=on, how="left_semi")
+    keys = keys.distinct().withColumn(flag_col, F.lit(True))
     return (left.join(keys, on=on, how="left")
             .withColumn(flag_col, F.coalesce(F.col(flag_col), F.lit(False))))
 

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from txnrisk.columns import (ID_COL, LABEL_COL, PROTECTED_COLS, TIME_COL, V0_COUNT_KEYS, V0_LISTED_CATEGORICALS,
                              V0_RATIO_KEYS, V0_RATIO_VALUES, V1_BASE_COLS, V1_CATEGORICAL_COLS, V1_DOMAIN_COLS)
-from txnrisk.operators.encoding import expand_domains, materialize, ordinal_encode, ordinal_fit
+from txnrisk.operators.encoding import expand_domains, ordinal_encode, ordinal_fit
 from txnrisk.operators.groups import add_group_features
 from txnrisk.operators.joins import enrich
 from txnrisk.operators.profile import flag_uninformative, profile_columns
 from txnrisk.operators.quality import table_fingerprint
+from txnrisk.session import materialize
 from txnrisk.sources.sinks import write_table
 from txnrisk.sources.tables import SPLITS, identity, transactions
 

@@ -28,7 +28,7 @@ def first_rows_by_time(spark: SparkSession, data_dir: str, n: int = 10_000) -> D
     """The first n train transactions in time order, flagged when the full identity table has their key."""
     tx = transactions(spark, data_dir, "train", TIME_COL, "TransactionAmt", LABEL_COL)
     first = tx.orderBy(TIME_COL, ID_COL).limit(n)
-    return has_match(first, read_raw(spark, data_dir, "train_identity"), ID_COL, "has_identity")
+    return has_match(first, read_raw(spark, data_dir, "train_identity"), ID_COL, "has_identity", left_rows_bound=n)
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:

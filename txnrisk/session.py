@@ -16,7 +16,7 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here relies on: adaptive execution re-plans joins at run
 # time (broadcasting a side only once its measured size is small, splitting
@@ -98,3 +98,10 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """
     digest = hashlib.sha1("\x00".join(str(p).rstrip("/") for p in inputs).encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/{job}/{digest}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint a small derived table once (to the checkpoint folder) so several consumers share it
+    instead of each recomputing it."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
