@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.columns import LABEL_COL
+from txnrisk.session import materialize
 
 
 def approx_column_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -58,11 +59,13 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.01) -> DataFrame
 
     Counts combine map-side, so even a key with a third of all rows costs one
     partial row per task; the counts are exact, which meets any error bound.
-    Only the row total reaches the driver.
+    The per-key counts (NULL key included) are checkpointed once, the row
+    total is summed from them, so the data is read once; only the total
+    reaches the driver.
     """
-    n = df.count()
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("approx_count"))
-    return counts.where(F.col("approx_count") >= F.lit(float(min_share) * n)).select(
+    counts = materialize(df.groupBy(key).agg(F.count(F.lit(1)).alias("approx_count")))
+    n = counts.agg(F.sum("approx_count")).first()[0] or 0
+    return counts.where(F.col(key).isNotNull() & (F.col("approx_count") >= F.lit(float(min_share) * n))).select(
         key, F.col("approx_count").cast("long").alias("approx_count"),
         (F.col("approx_count") / F.lit(float(n) if n else None)).alias("share"))
 
