@@ -7,10 +7,13 @@ digests instead of texts, so that they stay small beside their input.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.llm import line_dedup, simhash
+from txnrisk.llm import line_dedup, mixing, packing, pii, simhash, toxicity
+from txnrisk.llm.labels import held_out
 from txnrisk.llm.text import read_table, text_of
 
 
@@ -24,3 +27,41 @@ def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     kept = line_dedup.apply_bitmaps(docs, line_dedup.keep_bitmaps(docs))
     return kept.select("row.doc_id", "n_lines", "n_dropped", F.sha2(text_of("row.text"), 256).alias("kept_sha256"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents repeated or left out so that sources weigh as the square root of their length, in random order."""
+    docs = read_table(spark, data_dir, "documents")
+    return mixing.replicate(docs, mixing.repetition_rates(docs)).select("row.*", "copy")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Where each piece of each tokenised document lies in training sequences of 2048 tokens.
+
+    ``vocabulary`` is a rank file; by default the one of 50,257 tokens in the folder that TOKENIZER_DIR names.
+    """
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    pieces = packing.token_pieces(read_table(spark, data_dir, "documents"), vocabulary)
+    packed = packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packed.select("item.*", "sequence_id", "offset")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, the verdict at one half, and its toxic passages."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    scores = toxicity.score(docs, toxicity.fit(docs, labels))
+    return scores.select("doc_id", held_out().alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in each document: counts of the kinds that their form proves, a digest of those, and all spans."""
+    found = pii.find_personal_data(read_table(spark, data_dir, "documents"))
+    sure = F.filter("spans", lambda s: s["kind"].isin(*pii.BASE_KINDS))
+
+    def of(kind):
+        return F.filter("spans", lambda s: s["kind"] == kind)
+
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in pii.BASE_KINDS]
+    return found.select("doc_id", *counts, F.sha2(pii.span_list(sure), 256).alias("base_sha256"),
+                        pii.span_list(F.col("spans")).alias("spans"))

@@ -171,3 +171,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     return prints.join(component, "fingerprint", "left").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
         F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"))
+
+
+def one_of_each_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` names their group in ``groups`` (see :func:`near_duplicates`), each once.
+
+    Rows without a ``doc_id`` belong to no group and stay.
+    """
+    chosen = groups.where("doc_id = component_id").select("doc_id").distinct()
+    return (docs.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+            .union(docs.where(F.col("doc_id").isNull())))
