@@ -12,9 +12,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.llm import line_dedup, mixing, packing, pii, simhash, toxicity
+from txnrisk.llm import fertility, line_dedup, mixing, packing, pii, quality, secret_scan, simhash, toxicity
 from txnrisk.llm.labels import held_out
-from txnrisk.llm.text import read_table, text_of
+from txnrisk.llm.text import read_table, span_list, text_of
+
+
+def _vocabulary(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +44,7 @@ def packed_sequences(spark: SparkSession, data_dir: str, vocabulary: str | None
 
     ``vocabulary`` is a rank file; by default the one of 50,257 tokens in the folder that TOKENIZER_DIR names.
     """
-    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    vocabulary = vocabulary or _vocabulary("byte_bpe_50k.tiktoken")
     pieces = packing.token_pieces(read_table(spark, data_dir, "documents"), vocabulary)
     packed = packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
     return packed.select("item.*", "sequence_id", "offset")
@@ -63,5 +67,35 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda s: s["kind"] == kind)
 
     counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in pii.BASE_KINDS]
-    return found.select("doc_id", *counts, F.sha2(pii.span_list(sure), 256).alias("base_sha256"),
-                        pii.span_list(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *counts, F.sha2(span_list(sure), 256).alias("base_sha256"),
+                        span_list(F.col("spans")).alias("spans"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good text, and the verdict at 0.3, which loses few good ones."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    scores = quality.score(docs, quality.fit(docs, labels))
+    return scores.select("doc_id", held_out().alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def tokeniser_fit(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Word counts and tokeniser measures of each document, and whether they are normal for its language.
+
+    ``vocabulary`` is a rank file; by default the one for many languages in the folder that TOKENIZER_DIR names.
+    """
+    vocabulary = vocabulary or _vocabulary("byte_bpe_multi_50k.tiktoken")
+    return fertility.judge(read_table(spark, data_dir, "documents"), vocabulary)
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in each document: counts by rule, a digest of what the rules find, and all spans."""
+    docs = read_table(spark, data_dir, "documents")
+    found = secret_scan.find_secrets(docs, secret_scan.fit(docs))
+
+    def of(kind):
+        return F.filter("spans", lambda s: s["kind"] == kind)
+
+    by_rule = F.filter("spans", lambda s: s["kind"] != secret_scan.LEARNED)
+    return found.select("doc_id", *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.RULES],
+                        F.sha2(span_list(by_rule), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"))

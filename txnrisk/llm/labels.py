@@ -1,7 +1,8 @@
-"""Labelled documents to learn from: a bounded sample that leaves out the documents held out for tests."""
+"""Documents to learn from: bounded samples, which leave out labels held out for tests; and a calibration line."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,3 +25,27 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
               .orderBy(F.xxhash64("id"), "id").limit(max_rows))
     found = docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("id"))
     return materialize(found.select("doc_id", text_of().alias("text"), "label"))
+
+
+def sample_by_hash(docs: DataFrame, max_rows: int) -> DataFrame:
+    """``doc_id`` and ``text`` of at most ``max_rows`` documents, picked by the hash of their id."""
+    chosen = (docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").alias("id"))
+              .orderBy(F.xxhash64("id"), "id").limit(max_rows).distinct())
+    found = docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("id"))
+    return found.select("doc_id", text_of().alias("text"))
+
+
+def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> tuple[float, float]:
+    """Intercept and slope of a logistic regression on one variable, by Newton's method."""
+    design = np.stack([np.ones(len(x)), x], axis=1)
+    share = (y.sum() + 0.5) / (len(y) + 1)
+    weights = np.array([np.log(share / (1 - share)), 0.0])
+    for _ in range(50 if len(x) else 0):
+        p = 1 / (1 + np.exp(-np.clip(design @ weights, -30, 30)))
+        slope = design.T @ (y - p) - ridge * weights
+        curve = (design * (p * (1 - p))[:, None]).T @ design + ridge * np.eye(2)
+        step = np.clip(np.linalg.solve(curve, slope), -2, 2)
+        weights = weights + step
+        if np.abs(step).max() < 1e-8:
+            break
+    return float(weights[0]), float(weights[1])

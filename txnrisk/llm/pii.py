@@ -129,8 +129,3 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.6) -> DataFrame:
     ):
         docs = docs.select("*", *[column.alias(f"{k.name}_{name}") for k in KINDS for name, column in stage(k).items()])
     return docs.select("doc_id", F.concat(*[_spans(kind, threshold) for kind in KINDS]).alias("spans"))
-
-
-def span_list(spans: Column) -> Column:
-    """Spans as text: ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

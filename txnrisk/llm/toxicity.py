@@ -1,7 +1,8 @@
 """Find toxic passages and score documents by them.
 
-Words get log-odds between toxic and other labelled documents, with a
-Dirichlet prior in proportion to their overall frequency.  In a document, the
+Words and their stems get log-odds between toxic and other labelled documents,
+with a Dirichlet prior that expects no difference; a word that
+is not known counts as its longest known stem.  In a document, the
 passages whose words add up to most are found in one linear scan.  How high
 such a sum rises by chance follows an extreme-value distribution, which turns
 each sum into evidence that is comparable between short and long documents.
@@ -10,6 +11,7 @@ each sum into evidence that is comparable between short and long documents.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,13 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.llm.labels import training_sample
+from txnrisk.llm.labels import fit_logistic, training_sample
 
-# Letters stay (A to Z in lower case) and so does anything beyond ASCII; the rest separates words.
-_LETTERS = bytes(ord(chr(b).lower()) if b < 128 and chr(b).isalpha() else b if b >= 128 else 32 for b in range(256))
-PRIOR_WORDS = 1000.0
-SURE = 1.96
+# Letters stay and so does anything beyond ASCII; the rest separates words.
+_LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
+PRIOR = 1.0  # documents added to the count of each word, split between the classes by their size
+SURE = 2.58
 OTHER_WORD = -0.1
+STEMS = (8, 7, 6)  # bytes
+_REMEMBERED = 300_000
 PASSAGES = "passages array<struct<start:int,end:int,evidence:double>>"
 
 
@@ -63,23 +67,51 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     return [(start, end, float(high - low)) for start, end, low, high, _ in runs]
 
 
-def _word_scores(model: ToxicityModel, text: str) -> tuple[bytes, np.ndarray]:
-    plain = text.encode().translate(_LETTERS)
-    words = plain.split()
-    return plain, np.fromiter((model.words.get(w, model.other) for w in words), float, len(words))
+def _plain(text: str) -> bytes:
+    """The text in lower case with nothing but blanks between its words."""
+    low = text.lower()
+    if len(low) != len(text):  # a few letters become two, which would shift what follows
+        low = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
+    return low.encode().translate(_LETTERS)
 
 
-def toxic_passages(model: ToxicityModel, text: str) -> list[dict]:
+def _stems(word: bytes) -> list[bytes]:
+    """The stems of a word, longest first; a mark keeps them apart from whole words."""
+    return [word[:n] + b"~" for n in STEMS if len(word) > n]
+
+
+class WordScores(dict):
+    """The score of any word under a model, looked up once for each word while there is room."""
+
+    def __init__(self, model: ToxicityModel):
+        super().__init__()
+        self.model = model
+
+    def __missing__(self, word: bytes) -> float:
+        known = self.model.words
+        found = next((known[unit] for unit in (word, *_stems(word)) if unit in known), self.model.other)
+        if len(self) < _REMEMBERED:
+            self[word] = found
+        return found
+
+    def of(self, text: str) -> tuple[bytes, np.ndarray]:
+        """The text with its words apart, and their scores."""
+        plain = _plain(text)
+        words = plain.split()
+        return plain, np.fromiter(map(self.__getitem__, words), float, len(words))
+
+
+def toxic_passages(words: WordScores, text: str) -> list[dict]:
     """The significant passages of a text: code points from ``start`` to ``end``, and their evidence."""
-    plain, scores = _word_scores(model, text)
+    model = words.model
+    plain, scores = words.of(text)
     chance = np.log(model.scale * max(1, len(scores)))
     found = [(a, b, model.rate * s - chance) for a, b, s in maximal_segments(scores) if model.rate * s > chance]
     if not found:
         return []
     spans = [m.span() for m in re.finditer(rb"[^ ]+", plain)]
-    raw = text.encode()
-    return [{"start": len(raw[:spans[a][0]].decode()), "end": len(raw[:spans[b - 1][1]].decode()), "evidence": float(e)}
-            for a, b, e in found]
+    return [{"start": len(plain[:spans[a][0]].decode()), "end": len(plain[:spans[b - 1][1]].decode()),
+             "evidence": float(e)} for a, b, e in found]
 
 
 def _evidence(model: ToxicityModel, words: int, sums: list[float]) -> float:
@@ -88,19 +120,21 @@ def _evidence(model: ToxicityModel, words: int, sums: list[float]) -> float:
 
 
 def _word_counts(sample: DataFrame) -> DataFrame:
-    """``word``, and in how many toxic and other documents it stands."""
+    """``word`` (or stem), and in how many toxic and other documents it stands."""
 
-    def split(batches):
+    def counted(batches):
         for batch in batches:
-            words, labels = [], []
+            counts = Counter(), Counter()
             for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
-                own = set(text.encode().translate(_LETTERS).split())
-                words += own
-                labels += [label] * len(own)
-            yield pa.record_batch([pa.array(words, pa.binary()), pa.array(labels, pa.int32())], names=["word", "label"])
+                words = set(_plain(text).split())
+                counts[label].update(words.union(*map(_stems, words)))
+            for label, found in enumerate(counts):
+                yield pa.record_batch([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64()),
+                                       pa.array([label] * len(found), pa.int32())], names=["word", "n", "label"])
 
-    return (sample.select("text", "label").mapInArrow(split, "word binary, label int").groupBy("word")
-            .agg(F.sum("label").cast("double").alias("toxic"), F.sum(1 - F.col("label")).cast("double").alias("other")))
+    return (sample.select("text", "label").mapInArrow(counted, "word binary, n long, label int").groupBy("word")
+            .agg(*[F.sum(F.when(F.col("label") == label, F.col("n")).otherwise(0)).cast("double").alias(name)
+                   for label, name in enumerate(("other", "toxic"))]))
 
 
 def _log_odds(counts: DataFrame) -> tuple[dict[bytes, float], np.ndarray]:
@@ -111,9 +145,9 @@ def _log_odds(counts: DataFrame) -> tuple[dict[bytes, float], np.ndarray]:
     toxic, other = counts.agg(F.sum("toxic"), F.sum("other")).first()
     if not toxic or not other:
         return {}, np.zeros(0)
-    prior = PRIOR_WORDS * (F.col("toxic") + F.col("other")) / (toxic + other)
-    a, b = F.col("toxic") + prior, F.col("other") + prior
-    odds = F.log(a / (toxic + PRIOR_WORDS - a)) - F.log(b / (other + PRIOR_WORDS - b))
+    share = toxic / (toxic + other)
+    a, b = F.col("toxic") + PRIOR * share, F.col("other") + PRIOR * (1 - share)
+    odds = F.log(a / share) - F.log(b / (1 - share))
     error = SURE * F.sqrt(1 / a + 1 / b)
     sure = counts.select("word", (F.signum(odds) * (F.abs(odds) - error)).alias("score"), "other").where(
         F.abs(odds) > error).collect()
@@ -134,28 +168,13 @@ def _rate(scores: np.ndarray, shares: np.ndarray, other: float) -> float:
     return low
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> tuple[float, float]:
-    """Intercept and slope of a logistic regression on one variable, by Newton's method."""
-    design = np.stack([np.ones(len(x)), x], axis=1)
-    share = (y.sum() + 0.5) / (len(y) + 1)
-    weights = np.array([np.log(share / (1 - share)), 0.0])
-    for _ in range(50 if len(x) else 0):
-        p = 1 / (1 + np.exp(-np.clip(design @ weights, -30, 30)))
-        slope = design.T @ (y - p) - ridge * weights
-        curve = (design * (p * (1 - p))[:, None]).T @ design + ridge * np.eye(2)
-        step = np.clip(np.linalg.solve(curve, slope), -2, 2)
-        weights = weights + step
-        if np.abs(step).max() < 1e-8:
-            break
-    return float(weights[0]), float(weights[1])
-
-
 def _sums(model: ToxicityModel, sample: DataFrame) -> list:
     """Number of words, sums of the maximal runs, and label of each document of a bounded sample."""
 
     def measured(batches):
+        words = WordScores(model)
         for batch in batches:
-            scores = [_word_scores(model, text)[1] for text in batch.column("text").to_pylist()]
+            scores = [words.of(text)[1] for text in batch.column("text").to_pylist()]
             sums = [[s for _, _, s in maximal_segments(own)] for own in scores]
             yield pa.record_batch([pa.array([len(own) for own in scores], pa.int64()),
                                    pa.array(sums, pa.list_(pa.float64())), batch.column("label")],
@@ -200,8 +219,9 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def scored(batches):
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("evidence", pa.float64())]))
+        words = WordScores(model)
         for batch in batches:
-            found = [toxic_passages(model, text or "") for text in batch.column("text").to_pylist()]
+            found = [toxic_passages(words, text or "") for text in batch.column("text").to_pylist()]
             yield pa.record_batch([batch.column("doc_id"), pa.array(_chances(model, found)), pa.array(found, kind)],
                                   names=["doc_id", "score", "passages"])
 
@@ -214,8 +234,9 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5)
     """The rows of ``docs``, with all their columns, whose text scores below ``threshold``."""
 
     def kept(batches):
+        words = WordScores(model)
         for batch in batches:
-            found = [toxic_passages(model, text or "") for text in batch.column("text").to_pylist()]
+            found = [toxic_passages(words, text or "") for text in batch.column("text").to_pylist()]
             yield batch.filter(pa.array(_chances(model, found) < threshold))
 
     return docs.mapInArrow(kept, docs.schema)
