@@ -14,6 +14,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.session import materialize
+
+BROADCAST_SOURCES = 10_000
+
 
 def repetition_rates(docs: DataFrame, weights: DataFrame | None = None, power: float = 0.5) -> DataFrame:
     """``source`` and ``rate``: how often its documents appear on average so that it gets its share of the text.
@@ -47,14 +51,18 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 17) -> DataFrame:
     """``row`` (the document with all its columns) and ``copy`` (from 1), in random order over all partitions.
 
     Documents of a source without a rate do not appear.  Rows that repeat a
-    ``doc_id`` are each given the same number of copies.
+    ``doc_id`` are each given the same number of copies.  The rates are
+    broadcast if there are at most ``BROADCAST_SOURCES``, so texts need not move
+    to meet the rate of their source; beyond that Spark joins by source.
     """
 
     @F.pandas_udf("array<double>")
     def steps(rate: pd.Series) -> pd.Series:
         return rate.map(poisson_steps)
 
-    rates = rates.where("rate > 0").select(F.col("source").alias("from"), steps("rate").alias("steps"))
+    rates = materialize(rates.where("rate > 0").select(F.col("source").alias("from"), steps("rate").alias("steps")))
+    if rates.count() <= BROADCAST_SOURCES:
+        rates = F.broadcast(rates)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row.doc_id"), 11) / F.lit(float(1 << 53))
     drawn = (docs.select(F.struct("*").alias("row"))
              .join(rates, F.col("row.source").eqNullSafe(F.col("from")))
