@@ -23,16 +23,20 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     chosen = (labels.where(~held_out() & F.col(label).isin(0, 1))
               .select(F.col("doc_id").alias("id"), F.col(label).cast("int").alias("label"))
               .orderBy(F.xxhash64("id"), "id").limit(max_rows))
-    found = docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("id"))
-    return materialize(found.select("doc_id", text_of().alias("text"), "label"))
+    return materialize(_with_text(docs, chosen).select("doc_id", "text", "label"))
 
 
 def sample_by_hash(docs: DataFrame, max_rows: int) -> DataFrame:
     """``doc_id`` and ``text`` of at most ``max_rows`` documents, picked by the hash of their id."""
     chosen = (docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").alias("id"))
               .orderBy(F.xxhash64("id"), "id").limit(max_rows).distinct())
-    found = docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("id"))
-    return found.select("doc_id", text_of().alias("text"))
+    return _with_text(docs, chosen).select("doc_id", "text")
+
+
+def _with_text(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The documents that a bounded table names in ``id``."""
+    texts = docs.select("doc_id", text_of().alias("text"))
+    return texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("id"))
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> tuple[float, float]:
