@@ -1,20 +1,58 @@
 """Model invariants on the smallest tables with a few boosting rounds."""
 
+import random
 import tempfile
 
+import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from txnrisk.model import boosting
 from txnrisk.model.boosting import BoostParams, best_round
 from txnrisk.plans import training
 from txnrisk.plans.features import build_features_v0
 
 
+@pytest.fixture(scope="module")
+def boosted(spark):
+    """Inputs with a noisy label, and a model of six rounds."""
+    rng = random.Random(1)
+    rows = [(i, [rng.random() for _ in range(3)]) for i in range(600)]
+    rows = [(i, int(x[0] + 0.5 * rng.random() > 0.8), Vectors.dense(x)) for i, x in rows]
+    inputs = spark.createDataFrame(rows, ["id", "isFraud", "features"]).repartition(2, "id").persist()
+    return inputs, boosting.fit(inputs, BoostParams(rounds=6, max_depth=3, min_data_in_leaf=5))
+
+
 def test_best_round_patience_rule():
     curve = [(1, 0.6), (2, 0.7), (3, 0.7), (4, 0.65), (5, 0.8)]
     assert best_round(curve, patience=2) == 2
     assert best_round(curve, patience=3) == 5
 
 
+def test_cut_model_scores_like_its_trees(spark, boosted):
+    from txnrisk.columns import LABEL_COL
+    inputs, model = boosted
+    cut = boosting.first_rounds(model, 3)
+    assert len(cut.treeWeights) == 3
+    for rounds in (1, 3, 6):
+        scored = boosting.score(model, inputs, rounds, keep=["id", LABEL_COL])
+        last = boosting.staged_margins(model, inputs, max(1, rounds - 1), rounds, keep=("id",)).where(F.col("round") == rounds)
+        both = scored.join(last, "id").select("prediction", (1 / (1 + F.exp(-2 * F.col("margin")))).alias("again")).collect()
+        assert len(both) == 600 and all(abs(r["prediction"] - r["again"]) < 1e-12 for r in both)
+
+
+def test_training_ends_when_patience_runs_out_and_keeps_the_round_of_a_full_fit(spark, boosted):
+    inputs, _ = boosted
+    valid = inputs.where("id % 3 = 0").persist()
+    rest = inputs.where("id % 3 <> 0").persist()
+    params = BoostParams(rounds=24, patience=2, learning_rate=0.5, max_depth=3, min_data_in_leaf=5)
+    stopped = boosting.fit_until_patience(rest, valid, params)
+    full = boosting.block_aucs(boosting.fit(rest, params), valid, 1, 24)
+    assert stopped.best_round == best_round(list(full.items()), 2)
+    assert len(stopped.curve) == min(24, stopped.best_round + 2)
+    assert [auc for _, _, auc in stopped.curve] == [full[r] for r, _, _ in stopped.curve]
+
+
 def test_holdout_run_scores_and_saved_model(spark, data_root):
     data_dir = str(data_root / "sf0.001")
     run_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -84,5 +122,25 @@ def test_kfold_scores_every_row_once(spark, data_root):
     assert sorted(r["fold"] for r in oof.select("fold").distinct().collect()) == [0, 1, 2, 3, 4]
     bounds = preds.agg(F.min("prediction"), F.max("prediction")).first()
     assert 0.0 <= bounds[0] <= bounds[1] <= 1.0
+    # the template has one row for each key, and so has the submission
+    assert run.submission.count() == spark.read.parquet(f"{data_dir}/sample_submission.parquet").count()
+    marked = run.curves.where("is_best").collect()
+    assert sorted(r["fold"] for r in marked) == [0, 1, 2, 3, 4]
     metrics = {r["fold"]: r for r in run.metrics.collect()}
     assert set(metrics) == {-1, 0, 1, 2, 3, 4} and metrics[-1]["train_auc"] is not None
+
+
+def test_conflicting_identities_keep_their_own_scores_and_share_a_submission_row(spark):
+    scores = spark.createDataFrame([(1, 0.2), (1, 0.6), (2, 0.5)], "TransactionID long, prediction double")
+    template = spark.createDataFrame([(1, 0.5), (2, 0.5), (3, 0.5)], "TransactionID long, isFraud double")
+    filled = training.write_submission(template, scores, tempfile.mkdtemp(prefix="run-", dir="/tmp")).collect()
+    assert {r["TransactionID"]: r["isFraud"] for r in filled} == {1: pytest.approx(0.4), 2: 0.5, 3: None}
+
+
+def test_calibration_lists_every_decile(spark):
+    from txnrisk.operators.metrics import calibration_by_decile
+    rows = [(i, i % 2, i / 10) for i in range(7)]
+    table = calibration_by_decile(spark.createDataFrame(rows, "TransactionID long, isFraud int, prediction double"))
+    found = {r["decile"]: (r["transactions"], r["frauds"], r["observed_rate"]) for r in table.collect()}
+    assert len(found) == 10 and sum(v[0] for v in found.values()) == 7 and found[1] == (1, 0, 0.0)
+    assert found[4] == (0, 0, None) or found[4][0] == 1

@@ -3,8 +3,11 @@
 import tempfile
 from pathlib import Path
 
+import pytest
+from pyspark.sql import functions as F
+
 from txnrisk.sources import sinks
-from txnrisk.sources.tables import read_raw
+from txnrisk.sources.tables import read_raw, with_declared_types
 
 
 def test_csv_reader_missing_tokens(spark):
@@ -21,6 +24,35 @@ def test_parquet_reader_declared_schema(spark, data_root):
     assert dict(df.dtypes)["card1"] == "bigint" and dict(df.dtypes)["card2"] == "double"
 
 
+def test_csv_columns_match_by_name_and_others_pass(spark):
+    folder = Path(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    (folder / "sample_submission.csv").write_text("V13,isFraud,TransactionID\nx,0.5,1\n")
+    df = read_raw(spark, str(folder), "sample_submission", fmt="csv")
+    assert df.columns == ["TransactionID", "isFraud", "V13"] and tuple(df.first()) == (1, 0.5, "x")
+
+
+def test_added_columns_reach_features_feeds_and_fingerprints(spark, data_root):
+    from txnrisk.operators.quality import table_fingerprint
+    from txnrisk.plans.features import build_features_v0
+    from txnrisk.streaming.feeds import read_feed
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("train_transaction", "test_transaction", "train_identity", "test_identity"):
+        df = spark.read.parquet(str(data_root / "sf0.001" / f"{name}.parquet"))
+        if name.endswith("transaction"):
+            df = df.withColumn("V13", F.col("TransactionID") % 5)
+        df.write.parquet(f"{folder}/{name}.parquet")
+    raw = read_raw(spark, folder, "train_transaction")
+    changed = raw.withColumn("V13", F.lit(1).cast("long"))
+    assert table_fingerprint(raw, "t").first()["fingerprint"] != table_fingerprint(changed, "t").first()["fingerprint"]
+    assert "V13" in build_features_v0(spark, folder).tables["train"].columns
+    assert "V13" in read_feed(spark, f"{folder}/train_transaction.parquet", "train_transaction", file_glob="*.parquet").columns
+
+
+def test_missing_declared_column_is_an_error(spark):
+    with pytest.raises(ValueError, match="isFraud"):
+        with_declared_types(spark.createDataFrame([(1,)], "TransactionID long"), "sample_submission")
+
+
 def test_versions_newest_completed_wins(spark):
     table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
     sinks.write_table(spark.createDataFrame([(1,)], "x int"), table)

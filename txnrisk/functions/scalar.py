@@ -41,18 +41,3 @@ def domain_rest(c) -> Column:
     return (F.when(c.isNull(), F.lit(None).cast("string"))
             .when(dot > 0, c.substr(dot + 1, F.length(c)))
             .otherwise(F.lit("")))
-
-
-def cut_index(fraction: float, n) -> Column:
-    """``floor(fraction * n)`` computed in double precision.
-
-    Matches truncating a float product: for n = 1,500 and fraction 0.29 this is
-    434 (0.29 * 1500 = 434.99999999999994), not 435.
-    """
-    return F.floor(F.lit(float(fraction)).cast("double") * _col(n).cast("double")).cast("long")
-
-
-def cut_index_value(fraction: float, n: int) -> int:
-    """Driver-side twin of :func:`cut_index` for a known row count."""
-    import math
-    return int(math.floor(float(fraction) * float(n)))

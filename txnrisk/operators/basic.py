@@ -1,4 +1,4 @@
-"""Small row and column operators used by the jobs: ordering, class filters, unions, ranking of trials."""
+"""Small row and column operators used by the jobs: class filters, unions, ranking of trials."""
 
 from __future__ import annotations
 
@@ -7,17 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.columns import ID_COL, LABEL_COL, TIME_COL
-
-
-def time_order(df: DataFrame, time_col: str = TIME_COL, id_col: str = ID_COL) -> DataFrame:
-    """Rows sorted by (time, key); meant for final output only, since a global sort is a range shuffle."""
-    return df.orderBy(time_col, id_col)
-
-
-def first_rows(df: DataFrame, n: int, order: Iterable[str] = (TIME_COL, ID_COL)) -> DataFrame:
-    """The first n rows in the given order (a per-partition top-n, merged once)."""
-    return df.orderBy(*order).limit(n)
+from txnrisk.columns import LABEL_COL
 
 
 def filter_class(df: DataFrame, value: int, label_col: str = LABEL_COL) -> DataFrame:

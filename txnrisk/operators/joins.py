@@ -8,8 +8,6 @@ key, hence even).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,8 +59,3 @@ def fill_template(template: DataFrame, scores: DataFrame, on: str = ID_COL, targ
     """
     s = scores.select(on, F.col(score_col).cast("double").alias(target))
     return template.drop(target).join(s, on=on, how="left").select(*template.columns)
-
-
-def attach_scores(keys: DataFrame, scores: DataFrame, on: Sequence[str] = (ID_COL,)) -> DataFrame:
-    """Put scores beside the rows they belong to, by key."""
-    return keys.join(scores, on=list(on), how="left")

@@ -98,20 +98,27 @@ def split_balance_curve(df: DataFrame, steps: int = 100, label_col: str = LABEL_
                         order: Sequence[str] = (TIME_COL, ID_COL)) -> DataFrame:
     """Label rate before and after each of ``steps`` candidate cuts.
 
-    Step s cuts at idx = floor(s * (1 / steps) * n) in double precision.  One
-    global aggregate with a conditional sum per step collects everything in a
-    single pass (partial sums per partition, one row at the end), which is then
-    exploded into one row per step.
+    Step s cuts at idx = floor(s * (1 / steps) * n) in double precision.  Rows
+    are counted by the last cut at or before them; a running sum over these
+    ``steps`` rows then gives every cut.
     """
     pos = with_position(df.select(*order, label_col), order)
     unit = 1.0 / steps if steps != 100 else 0.01
-    idx = [F.floor(F.lit(s * unit) * F.col("n").cast("double")) for s in range(steps)]
-    sums = [F.sum(F.when(F.col("pos") < idx[s], F.col(label_col)).otherwise(0)).alias(f"f{s}")
-            for s in range(steps)]
-    agg = pos.agg(F.count(F.lit(1)).alias("n"), F.sum(label_col).alias("frauds"), *sums)
-    rows = F.inline(F.array(*[F.struct(F.lit(s).alias("step"), F.col(f"f{s}").alias("train_frauds"))
-                              for s in range(steps)]))
-    per_step = agg.select("n", "frauds", rows)
+
+    def cut(step):
+        return F.floor(step.cast("double") * F.lit(unit) * F.col("n").cast("double"))
+
+    near = F.least(F.floor(F.col("pos") / (F.lit(unit) * F.col("n"))), F.lit(steps - 1))
+    last = (F.when(cut(near) > F.col("pos"), near - 1)
+            .when((near + 1 < steps) & (cut(near + 1) <= F.col("pos")), near + 1).otherwise(near))
+    found = pos.select("n", label_col, last.cast("int").alias("last")).groupBy("last").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(label_col).alias("found"))
+    listed = df.sparkSession.range(steps).select(F.col("id").cast("int").alias("step"))
+    every = Window.orderBy("step")
+    per_step = listed.join(F.broadcast(found), F.col("step") == F.col("last"), "left").select(
+        "step", F.coalesce(F.sum("rows").over(Window.partitionBy()), F.lit(0)).alias("n"),
+        F.sum("found").over(Window.partitionBy()).alias("frauds"),
+        F.coalesce(F.sum("found").over(every.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("train_frauds"))
     perc = F.col("step").cast("double") * F.lit(unit)
     idx_col = F.floor(perc * F.col("n").cast("double")).cast("long")
     out = per_step.select(

@@ -18,7 +18,7 @@ from txnrisk.columns import (ID_COL, LABEL_COL, PROTECTED_COLS, TIME_COL, V0_COU
 from txnrisk.operators.encoding import expand_domains, ordinal_encode, ordinal_fit
 from txnrisk.operators.groups import add_group_features
 from txnrisk.operators.joins import enrich
-from txnrisk.operators.profile import flag_uninformative, profile_columns
+from txnrisk.operators.profile import screen_columns
 from txnrisk.operators.quality import table_fingerprint
 from txnrisk.session import materialize
 from txnrisk.sources.sinks import write_table
@@ -31,9 +31,12 @@ def joined_split(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
 
 
 def v0_inputs(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
-    """The joined split with the 20 group ratios and 3 group counts appended (statistics within the split)."""
-    return add_group_features(joined_split(spark, data_dir, split), V0_RATIO_VALUES, V0_RATIO_KEYS,
-                              V0_COUNT_KEYS)
+    """The joined split with the 20 group ratios and 3 group counts appended (statistics within the split).
+
+    The wide rows are stored once, for the screening of columns and for what is built from them.
+    """
+    return materialize(add_group_features(joined_split(spark, data_dir, split), V0_RATIO_VALUES, V0_RATIO_KEYS,
+                                          V0_COUNT_KEYS))
 
 
 def prune_plan(inputs: dict[str, DataFrame], listed=V0_LISTED_CATEGORICALS,
@@ -46,7 +49,7 @@ def prune_plan(inputs: dict[str, DataFrame], listed=V0_LISTED_CATEGORICALS,
     spark = next(iter(inputs.values())).sparkSession
     flagged = None
     for split, df in inputs.items():
-        f = (flag_uninformative(profile_columns(df), protect=())
+        f = (screen_columns(df, protect=())
              .select("column_name", F.col("dropped").alias(f"flagged_{split}")))
         flagged = f if flagged is None else flagged.join(f, "column_name", "full_outer")
     listed_df = spark.createDataFrame([(c, True) for c in listed], "column_name string, listed boolean")

@@ -1,18 +1,24 @@
-"""Training jobs: time holdout run, contiguous k-fold run, parameter search, sampling study.
-
-The prepared tables are checkpointed or cached once and reused by every
-boosting round; only trees, learning curves (one row per round) and metrics
-reach the driver.  A holdout run stores everything a later scoring job needs:
-the model, the round to keep, the input encoding and the category dictionary.
+"""Training jobs: time holdout run, contiguous k-fold run, parameter search, and studies of the model.
+
+Prepared inputs are cached once and reused by every boosting round; only trees,
+learning curves (one row per round) and metrics reach the driver.  Models that
+do not depend on each other are fitted side by side, since one fit of moderate
+size leaves most of a cluster idle between its many short jobs.  A holdout run
+stores everything a later scoring job needs: the model, the round to keep, the
+input encoding and the category dictionary.
 """
 
 from __future__ import annotations
 
 import json
+import math
 import random
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,16 +27,72 @@ from txnrisk.columns import (HOLDOUT_VALID_FRACTION, ID_COL, LABEL_COL, N_FOLDS,
                              V1_CATEGORICAL_COLS)
 from txnrisk.model import boosting
 from txnrisk.model.inputs import InputEncoding, encode_inputs, fit_encoding, max_categories
-from txnrisk.operators import positions
+from txnrisk.operators import metrics, positions
 from txnrisk.operators.basic import best_trials
 from txnrisk.operators.joins import fill_template
-from txnrisk.operators.metrics import auc_value
-from txnrisk.operators.predictions import average_fold_scores, in_fold_scores
+from txnrisk.operators.predictions import average_fold_scores
 from txnrisk.plans import features as feature_plans
+from txnrisk.session import materialize
 from txnrisk.sources import sinks
 from txnrisk.sources.tables import submission_template
 
 KEEP = [ID_COL, TIME_COL, LABEL_COL]
+SIDE_BY_SIDE = 4
+CURVE_SCHEMA = "round int, train_auc double, valid_auc double, is_best boolean"
+
+
+def side_by_side(spark: SparkSession, task: Callable, items: Sequence) -> list:
+    """Results of ``task`` for each item, a few at a time."""
+    with ThreadPool(min(SIDE_BY_SIDE, max(1, len(items)))) as pool:
+        return pool.map(inheritable_thread_target(spark)(task), items, chunksize=1)
+
+
+@dataclass
+class Trained:
+    """A model fitted on one part of a feature table and stopped by another."""
+    fitted: boosting.Fitted
+    encoding: InputEncoding
+
+    def score(self, rows: DataFrame, keep: Sequence[str], out_col: str = "prediction") -> DataFrame:
+        inputs = encode_inputs(rows, self.encoding, keep=list(keep))
+        return boosting.score(self.fitted.model, inputs, self.fitted.best_round, keep=list(keep), out_col=out_col)
+
+
+def train_parts(fit_part: DataFrame, valid: DataFrame, params: boosting.BoostParams, categorical: Sequence[str] = (),
+                with_train_auc: bool = True) -> Trained:
+    """Fit on one table of features with labels, and choose the round on another."""
+    encoding = fit_encoding(fit_part, categorical=list(categorical))
+    inputs = [encode_inputs(part, encoding, keep=KEEP).persist() for part in (fit_part, valid)]
+    fitted = boosting.fit_until_patience(*inputs, params, max_bins=max_categories(encoding), with_train_auc=with_train_auc)
+    for part in inputs:
+        part.unpersist()
+    return Trained(fitted, encoding)
+
+
+def _split_holdout(train: DataFrame, valid_fraction: float):
+    parts = positions.holdout_split(train, valid_fraction)
+    return parts.where(F.col("part") == "train").drop("part"), parts.where(F.col("part") == "valid").drop("part")
+
+
+def write_submission(template: DataFrame, scores: DataFrame, out_dir: str) -> DataFrame:
+    """Fill the template with one score per key and write it as CSV with a header; returns the written rows.
+
+    A key with several scored rows gets their mean.
+    """
+    one_each = scores.groupBy(ID_COL).agg(F.avg("prediction").alias("prediction"))
+    path = sinks.write_table(fill_template(template, one_each), f"{out_dir}/submission", fmt="csv")
+    return template.sparkSession.read.csv(path, header=True, schema="TransactionID long, isFraud double")
+
+
+def write_reports(scored: DataFrame, out_dir: str) -> None:
+    """Classification report, threshold curves and score histogram of labelled predictions."""
+    for name, report in (("classification", metrics.confusion_report), ("threshold_curves", metrics.threshold_curves),
+                         ("score_distribution", metrics.score_distribution)):
+        sinks.write_table(report(scored, score_col="prediction"), f"{out_dir}/{name}")
+
+
+def _curve_rows(fitted: boosting.Fitted) -> list[tuple]:
+    return [(r, train, valid, r == fitted.best_round) for r, train, valid in fitted.curve]
 
 
 @dataclass
@@ -50,67 +112,53 @@ class HoldoutRun:
     test_predictions: DataFrame
     submission: DataFrame
 
-
-def _split_holdout(train: DataFrame, valid_fraction: float):
-    parts = positions.holdout_split(train, valid_fraction)
-    return parts.where(F.col("part") == "train").drop("part"), parts.where(F.col("part") == "valid").drop("part")
+    def trained(self) -> Trained:
+        return Trained(boosting.Fitted(self.model, self.best_round, []), self.encoding)
 
 
 def run_holdout(spark: SparkSession, data_dir: str, run_dir: str, params: boosting.BoostParams | None = None,
                 valid_fraction: float = HOLDOUT_VALID_FRACTION, negative_fraction: float = 1.0,
                 seed: int = NEGATIVE_SAMPLE_SEED) -> HoldoutRun:
-    """Fit one model on the time holdout of feature set v1 and store model, scores and metrics."""
+    """Fit one model on the time holdout of feature set v1 and store model, scores, reports and metrics."""
     params = params or boosting.BoostParams()
     fs = feature_plans.build_features_v1(spark, data_dir, f"{run_dir}/features")
     fit_part, valid = _split_holdout(fs.tables["train"], valid_fraction)
-    sample = positions.downsample_negatives(fit_part, negative_fraction, seed)
-    enc = fit_encoding(sample, categorical=V1_CATEGORICAL_COLS)
-    fit_in = encode_inputs(sample, enc, keep=KEEP).persist()
-    valid_in = encode_inputs(valid, enc, keep=KEEP).persist()
-    test_in = encode_inputs(fs.tables["test"], enc, keep=[ID_COL, TIME_COL])
-    train_rows = fit_part.count()
-    valid_rows = valid_in.count()
-
-    model = boosting.fit(fit_in, params, max_bins=max_categories(enc))
-    curve_rows = boosting.learning_curve(model, fit_in, valid_in).collect()
-    best = boosting.best_round([(r["round"], r["valid_auc"]) for r in curve_rows], params.patience)
-    at_best = next(r for r in curve_rows if r["round"] == best)
-
+    trained = train_parts(positions.downsample_negatives(fit_part, negative_fraction, seed), valid, params,
+                          V1_CATEGORICAL_COLS)
+    fitted = trained.fitted
     model_path = f"{run_dir}/model/{sinks.new_version_name()}"
-    model.write().save(model_path)
-    enc_path = sinks.write_table(enc.to_frame(spark), f"{run_dir}/encoding")
-    curve_df = spark.createDataFrame(
-        [(r["round"], r["train_auc"], r["valid_auc"], r["round"] == best) for r in curve_rows],
-        "round int, train_auc double, valid_auc double, is_best boolean")
-    curve_path = sinks.write_table(curve_df, f"{run_dir}/learning_curve")
-    valid_pred = boosting.score(model, valid_in, best, keep=KEEP)
-    test_pred = boosting.score(model, test_in, best, keep=[ID_COL, TIME_COL])
-    valid_path = sinks.write_table(valid_pred, f"{run_dir}/valid_predictions", fmt="csv")
-    test_path = sinks.write_table(test_pred, f"{run_dir}/test_predictions", fmt="csv")
-    test_read = spark.read.csv(test_path, header=True, schema="TransactionID long, TransactionDT long, prediction double")
-    submission = fill_template(submission_template(spark, data_dir), test_read)
-    sub_path = sinks.write_table(submission, f"{run_dir}/submission", fmt="csv")
+    fitted.model.write().save(model_path)
+    enc_path = sinks.write_table(trained.encoding.to_frame(spark), f"{run_dir}/encoding")
+    curve_path = sinks.write_table(spark.createDataFrame(_curve_rows(fitted), CURVE_SCHEMA), f"{run_dir}/learning_curve")
+    valid_path = sinks.write_table(trained.score(valid, KEEP), f"{run_dir}/valid_predictions", fmt="csv")
+    test_path = sinks.write_table(trained.score(fs.tables["test"], KEEP[:2]), f"{run_dir}/test_predictions", fmt="csv")
+    test = spark.read.csv(test_path, header=True, schema="TransactionID long, TransactionDT long, prediction double")
+    write_submission(submission_template(spark, data_dir), test, run_dir)
+    train_auc, valid_auc = fitted.at_best()
     meta = {"model": model_path, "encoding": enc_path, "dictionary": fs.dictionary_path, "curve": curve_path,
-            "valid_predictions": valid_path, "test_predictions": test_path, "submission": sub_path,
-            "best_round": best, "train_rows": train_rows, "valid_rows": valid_rows,
-            "train_auc": at_best["train_auc"], "valid_auc": at_best["valid_auc"], "params": params.as_dict()}
+            "valid_predictions": valid_path, "test_predictions": test_path,
+            "submission": sinks.latest_version(spark, f"{run_dir}/submission"), "best_round": fitted.best_round,
+            "train_rows": fit_part.count(), "valid_rows": valid.count(), "train_auc": train_auc, "valid_auc": valid_auc,
+            "params": params.as_dict()}
+    write_reports(_holdout_predictions(spark, valid_path), f"{run_dir}/reports")
     sinks.write_table(spark.createDataFrame([(json.dumps(meta),)], "meta string"), f"{run_dir}/run")
-    fit_in.unpersist()
-    valid_in.unpersist()
     return load_holdout(spark, run_dir)
 
 
+def _holdout_predictions(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.csv(path, header=True, schema="TransactionID long, TransactionDT long, isFraud int, prediction double")
+
+
 def load_holdout(spark: SparkSession, run_dir: str) -> HoldoutRun:
     """Load a stored holdout run (model, encoding, dictionary, scores, metrics)."""
     meta = json.loads(sinks.read_table(spark, f"{run_dir}/run").first()["meta"])
-    pred_schema = "TransactionID long, TransactionDT long, isFraud int, prediction double"
     return HoldoutRun(
         run_dir=run_dir, model=GBTClassificationModel.load(meta["model"]),
         encoding=InputEncoding.from_frame(spark.read.parquet(meta["encoding"])),
         dictionary=spark.read.parquet(meta["dictionary"]), best_round=meta["best_round"],
         train_rows=meta["train_rows"], valid_rows=meta["valid_rows"], train_auc=meta["train_auc"],
         valid_auc=meta["valid_auc"], curve=spark.read.parquet(meta["curve"]),
-        valid_predictions=spark.read.csv(meta["valid_predictions"], header=True, schema=pred_schema),
+        valid_predictions=_holdout_predictions(spark, meta["valid_predictions"]),
         test_predictions=spark.read.csv(meta["test_predictions"], header=True,
                                         schema="TransactionID long, TransactionDT long, prediction double"),
         submission=spark.read.csv(meta["submission"], header=True, schema="TransactionID long, isFraud double"))
@@ -128,76 +176,73 @@ def score_saved(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
     """Score every distinct test transaction with a stored holdout run, in this or a new session.
 
     Features are rebuilt from the raw test table with the stored dictionary, so
-    unseen categories get -1 and missing ones -2 (unless train had them).
+    unseen categories get -1 and missing ones -2 (unless train had them).  The
+    scored table is written under the run folder; the written rows are returned.
     """
     run = load_holdout(spark, run_dir)
     encoded, _ = feature_plans.v1_frames(spark, data_dir, run.dictionary)
-    test_in = encode_inputs(encoded["test"], run.encoding, keep=[ID_COL, TIME_COL])
-    return boosting.score(run.model, test_in, run.best_round, keep=[ID_COL, TIME_COL])
+    path = sinks.write_table(run.trained().score(encoded["test"], KEEP[:2]), f"{run_dir}/rescored_test")
+    return spark.read.parquet(path)
 
 
 @dataclass
 class KFoldRun:
     predictions: DataFrame   # kind, TransactionID, TransactionDT, fold, prediction
     metrics: DataFrame       # fold, valid_rows, best_round, valid_auc, train_auc
+    curves: DataFrame        # fold, round, train_auc, valid_auc, is_best
     submission: DataFrame
 
 
 def run_kfold(spark: SparkSession, data_dir: str, run_dir: str, params: boosting.BoostParams | None = None,
               k: int = N_FOLDS) -> KFoldRun:
-    """k models on contiguous time folds of feature set v0: out-of-fold, in-fold and averaged test scores."""
+    """k models on contiguous time folds of feature set v0: out-of-fold, in-fold and averaged test scores.
+
+    A key with two identity records has two feature rows; each keeps its own
+    predictions, and the submission takes their mean.
+    """
     params = params or boosting.BoostParams(rounds=5000, patience=200)
     fs = feature_plans.build_features_v0(spark, data_dir, f"{run_dir}/features")
-    folds = positions.contiguous_folds(fs.tables["train"], k).persist()
-    test = fs.tables["test"]
-    oof, in_fold, test_scores, metrics = [], [], [], []
-    for f in range(k):
-        tr, va = folds.where(F.col("fold") != f), folds.where(F.col("fold") == f)
-        enc = fit_encoding(tr.drop("fold"))
-        tr_in = encode_inputs(tr, enc, keep=KEEP + ["fold"]).persist()
-        va_in = encode_inputs(va, enc, keep=KEEP + ["fold"]).persist()
-        model = boosting.fit(tr_in, params)
-        curve = boosting.learning_curve(model, tr_in, va_in).collect()
-        best = boosting.best_round([(r["round"], r["valid_auc"]) for r in curve], params.patience)
-        oof_f = boosting.score(model, va_in, best, keep=KEEP + ["fold"]).checkpoint(eager=True)
-        in_f = (boosting.score(model, tr_in, best, keep=[ID_COL, "fold"], out_col="score")
-                .withColumn("model", F.lit(f)).checkpoint(eager=True))
-        te_in = encode_inputs(test, enc, keep=[ID_COL, TIME_COL])
-        te_f = (boosting.score(model, te_in, best, keep=[ID_COL], out_col="score")
-                .withColumn("model", F.lit(f)).checkpoint(eager=True))
-        metrics.append((f, va_in.count(), best, auc_value(oof_f, LABEL_COL, "prediction"), None))
-        oof.append(oof_f)
-        in_fold.append(in_f)
-        test_scores.append(te_f)
-        tr_in.unpersist()
-        va_in.unpersist()
-    oof_all = reduce(DataFrame.unionByName, oof)
-    in_all = in_fold_scores(reduce(DataFrame.unionByName, in_fold))
-    labels = folds.select(ID_COL, LABEL_COL)
-    pooled_oof = auc_value(oof_all, LABEL_COL, "prediction")
-    pooled_in = auc_value(in_all.join(labels, ID_COL), LABEL_COL, "in_fold_score")
-    metrics.append((-1, folds.count(), None, pooled_oof, pooled_in))
-    test_avg = average_fold_scores(reduce(DataFrame.unionByName, test_scores))
-    test_pred = test.select(ID_COL, TIME_COL).join(test_avg, ID_COL)
-    predictions = (oof_all.select(F.lit("oof").alias("kind"), ID_COL, TIME_COL, F.col("fold").cast("int"),
-                                  "prediction")
-                   .unionByName(test_pred.select(F.lit("test").alias("kind"), ID_COL, TIME_COL,
-                                                 F.lit(None).cast("int").alias("fold"), "prediction")))
-    sinks.write_table(oof_all.select(TIME_COL, ID_COL, "prediction"), f"{run_dir}/train_predictions", fmt="csv")
-    sinks.write_table(test_pred.select(TIME_COL, ID_COL, "prediction"), f"{run_dir}/test_predictions", fmt="csv")
-    submission = fill_template(submission_template(spark, data_dir), test_pred)
-    sinks.write_table(submission, f"{run_dir}/submission", fmt="csv")
-    metrics_df = spark.createDataFrame(metrics, "fold int, valid_rows long, best_round int, valid_auc double, "
-                                                "train_auc double")
+    folds = materialize(positions.contiguous_folds(fs.tables["train"], k))
+    test = materialize(fs.tables["test"].withColumn("record", F.monotonically_increasing_id()))
+
+    def fold_model(fold: int):
+        rest, held = folds.where(F.col("fold") != fold), folds.where(F.col("fold") == fold)
+        trained = train_parts(rest.drop("fold"), held.drop("fold"), params)
+        # a row's in-fold score comes from the last model that trained on it
+        last = {k - 1: F.col("fold") < k - 1, k - 2: F.col("fold") == k - 1}.get(fold, F.lit(False))
+        return (trained.fitted, materialize(trained.score(held, [*KEEP, "fold"])),
+                trained.score(folds.where(last), [LABEL_COL]),
+                materialize(trained.score(test, ["record", *KEEP[:2]], "score").withColumn("model", F.lit(fold))))
+
+    fitted, held, in_fold, test_scores = zip(*side_by_side(spark, fold_model, range(k)))
+    held_out = reduce(DataFrame.unionByName, held)
+    averaged = average_fold_scores(reduce(DataFrame.unionByName, test_scores), id_col="record")
+    tested = test.select("record", *KEEP[:2]).join(averaged, "record").drop("record")
+    rows = {r["fold"]: r["count"] for r in folds.groupBy("fold").count().collect()}
+    summary = [(f, rows.get(f, 0), fit.best_round, fit.at_best()[1], None) for f, fit in enumerate(fitted)]
+    summary.append((-1, sum(rows.values()), None, metrics.auc_value(held_out, LABEL_COL, "prediction"),
+                    metrics.auc_value(reduce(DataFrame.unionByName, in_fold), LABEL_COL, "prediction")))
+    none = F.lit(None).cast("int")
+    predictions = (held_out.select(F.lit("oof").alias("kind"), *KEEP[:2], F.col("fold").cast("int"), "prediction", LABEL_COL)
+                   .unionByName(tested.select(F.lit("test").alias("kind"), *KEEP[:2], none.alias("fold"), "prediction",
+                                              none.alias(LABEL_COL))))
     sinks.write_table(predictions, f"{run_dir}/predictions")
-    sinks.write_table(metrics_df, f"{run_dir}/metrics")
-    folds.unpersist()
+    for kind, name in (("oof", "train"), ("test", "test")):
+        sinks.write_table(predictions.where(F.col("kind") == kind).select(TIME_COL, ID_COL, "prediction"),
+                          f"{run_dir}/{name}_predictions", fmt="csv")
+    write_submission(submission_template(spark, data_dir), tested, run_dir)
+    curves = [(f, *row) for f, fit in enumerate(fitted) for row in _curve_rows(fit)]
+    sinks.write_table(spark.createDataFrame(curves, f"fold int, {CURVE_SCHEMA}"), f"{run_dir}/learning_curves")
+    write_reports(held_out, f"{run_dir}/reports")
+    sinks.write_table(spark.createDataFrame(summary, "fold int, valid_rows long, best_round int, valid_auc double, "
+                                                     "train_auc double"), f"{run_dir}/metrics")
     return load_kfold(spark, run_dir)
 
 
 def load_kfold(spark: SparkSession, run_dir: str) -> KFoldRun:
     return KFoldRun(predictions=sinks.read_table(spark, f"{run_dir}/predictions"),
                     metrics=sinks.read_table(spark, f"{run_dir}/metrics"),
+                    curves=sinks.read_table(spark, f"{run_dir}/learning_curves"),
                     submission=sinks.read_table(spark, f"{run_dir}/submission", fmt="csv",
                                                 schema="TransactionID long, isFraud double"))
 
@@ -223,51 +268,32 @@ SEARCH_SPACE = {
 
 def draw_parameters(trials: int, seed: int) -> list[dict]:
     """Seeded random draws from the search space, one dict per trial (driver-side, tiny)."""
-    import math
     rng = random.Random(seed)
-    out = []
-    for _ in range(trials):
-        p = {}
-        for name, (lo, hi, kind) in SEARCH_SPACE.items():
-            if kind == "log":
-                p[name] = math.exp(rng.uniform(math.log(lo), math.log(hi)))
-            elif kind == "int":
-                p[name] = rng.randint(lo, hi)
-            else:
-                p[name] = rng.uniform(lo, hi)
-        out.append(p)
-    return out
+    draw = {"log": lambda low, high: math.exp(rng.uniform(math.log(low), math.log(high))), "int": rng.randint,
+            "uniform": rng.uniform}
+    return [{name: draw[kind](low, high) for name, (low, high, kind) in SEARCH_SPACE.items()} for _ in range(trials)]
 
 
-def _prepared_holdout(spark, data_dir, run_dir, valid_fraction, negative_fraction, seed):
+def _holdout_parts(spark: SparkSession, data_dir: str, run_dir: str) -> list[DataFrame]:
+    """Fit and validation part of the stored v1 features, each kept for many fits."""
     fs = feature_plans.build_features_v1(spark, data_dir, f"{run_dir}/features")
-    fit_part, valid = _split_holdout(fs.tables["train"], valid_fraction)
-    return fit_part, valid
+    return [materialize(part) for part in _split_holdout(fs.tables["train"], HOLDOUT_VALID_FRACTION)]
 
 
 def parameter_search(spark: SparkSession, data_dir: str, run_dir: str, trials: int = 500, seed: int = 11,
                      base: boosting.BoostParams | None = None) -> DataFrame:
     """Seeded random search over six parameters by validation AUC; one row per trial with the running best."""
-    base = base or boosting.BoostParams()
-    fit_part, valid = _prepared_holdout(spark, data_dir, run_dir, HOLDOUT_VALID_FRACTION, 1.0,
-                                        NEGATIVE_SAMPLE_SEED)
-    sample = positions.downsample_negatives(fit_part, 1.0, NEGATIVE_SAMPLE_SEED)
-    enc = fit_encoding(sample, categorical=V1_CATEGORICAL_COLS)
-    fit_in = encode_inputs(sample, enc, keep=KEEP).persist()
-    valid_in = encode_inputs(valid, enc, keep=KEEP).persist()
-    rows, best_so_far = [], None
-    for t, p in enumerate(draw_parameters(trials, seed), start=1):
-        params = replace(base, **p)
-        model = boosting.fit(fit_in, params, max_bins=max_categories(enc))
-        curve = boosting.learning_curve(model, fit_in, valid_in).collect()
-        best = boosting.best_round([(r["round"], r["valid_auc"]) for r in curve], params.patience)
-        auc = next(r["valid_auc"] for r in curve if r["round"] == best)
-        best_so_far = auc if best_so_far is None or (auc is not None and auc > best_so_far) else best_so_far
-        rows.append((t, float(p["learning_rate"]), int(p["max_depth"]), int(p["num_leaves"]),
-                     int(p["min_data_in_leaf"]), float(p["feature_fraction"]), float(p["subsample"]), auc,
-                     best_so_far))
-    fit_in.unpersist()
-    valid_in.unpersist()
+    fit_part, valid = _holdout_parts(spark, data_dir, run_dir)
+    drawn = draw_parameters(trials, seed)
+
+    def trial(values: dict) -> float | None:
+        params = replace(base or boosting.BoostParams(), **values)
+        return train_parts(fit_part, valid, params, V1_CATEGORICAL_COLS, with_train_auc=False).fitted.at_best()[1]
+
+    rows, best = [], None
+    for number, (values, auc) in enumerate(zip(drawn, side_by_side(spark, trial, drawn)), start=1):
+        best = max((a for a in (best, auc) if a is not None), default=None)
+        rows.append((number, *values.values(), auc, best))
     trials_df = spark.createDataFrame(rows, "trial int, learning_rate double, max_depth int, num_leaves int, "
                                             "min_data_in_leaf int, feature_fraction double, subsample double, "
                                             "valid_auc double, best_so_far double")
@@ -280,24 +306,60 @@ def sampling_study(spark: SparkSession, data_dir: str, run_dir: str, fractions=N
                    params: boosting.BoostParams | None = None, seed: int = NEGATIVE_SAMPLE_SEED) -> DataFrame:
     """Validation AUC after down-sampling the fit part's negatives, per fraction."""
     params = params or boosting.BoostParams(learning_rate=0.05, rounds=1000, patience=100)
-    fractions = fractions or [p * 0.05 for p in range(1, 20)]
-    fit_part, valid = _prepared_holdout(spark, data_dir, run_dir, HOLDOUT_VALID_FRACTION, 1.0, seed)
-    fit_part = fit_part.persist()
-    valid_in = None
-    rows = []
-    for f in fractions:
-        sample = positions.downsample_negatives(fit_part, f, seed)
-        enc = fit_encoding(sample, categorical=V1_CATEGORICAL_COLS)
-        fit_in = encode_inputs(sample, enc, keep=KEEP).persist()
-        valid_in = encode_inputs(valid, enc, keep=KEEP)
-        model = boosting.fit(fit_in, params, max_bins=max_categories(enc))
-        curve = boosting.learning_curve(model, fit_in, valid_in).collect()
-        best = boosting.best_round([(r["round"], r["valid_auc"]) for r in curve], params.patience)
-        at = next(r for r in curve if r["round"] == best)
-        rows.append((float(f), fit_in.count(), at["train_auc"], at["valid_auc"]))
-        fit_in.unpersist()
-    fit_part.unpersist()
+    fit_part, valid = _holdout_parts(spark, data_dir, run_dir)
+
+    def study(fraction: float) -> tuple:
+        sample = materialize(positions.downsample_negatives(fit_part, fraction, seed))
+        fitted = train_parts(sample, valid, params, V1_CATEGORICAL_COLS).fitted
+        return (fraction, sample.count(), *fitted.at_best())
+
+    rows = side_by_side(spark, study, fractions or [p * 0.05 for p in range(1, 20)])
     out = spark.createDataFrame(rows, "perc double, sample_rows long, train_auc double, valid_auc double")
     sinks.write_table(out, f"{run_dir}/sampling_study")
     sinks.write_table(best_trials(out, "valid_auc", 5, tie_col="perc"), f"{run_dir}/best_fractions")
     return out
+
+
+def walk_forward(spark: SparkSession, data_dir: str, run_dir: str, params: boosting.BoostParams | None = None,
+                 k: int = N_FOLDS) -> DataFrame:
+    """Score each fold after the first with a model that saw earlier folds only; the category codes too are theirs."""
+    folds = materialize(positions.contiguous_folds(feature_plans.v1_base(spark, data_dir)["train"], k))
+
+    def forward(fold: int) -> DataFrame:
+        past, now = folds.where(F.col("fold") < fold).drop("fold"), folds.where(F.col("fold") == fold)
+        dictionary = materialize(feature_plans.ordinal_fit(past, V1_CATEGORICAL_COLS))
+        coded, next_fold = (materialize(feature_plans.ordinal_encode(rows, dictionary, V1_CATEGORICAL_COLS, stored=True))
+                            for rows in (past, now))
+        trained = train_parts(*_split_holdout(coded, HOLDOUT_VALID_FRACTION), params or boosting.BoostParams(),
+                              V1_CATEGORICAL_COLS)
+        return materialize(trained.score(next_fold, [*KEEP, "fold"]))
+
+    scored = reduce(DataFrame.unionByName, side_by_side(spark, forward, range(1, k)))
+    path = sinks.write_table(scored, f"{run_dir}/predictions")
+    scored = spark.read.parquet(path)
+    sinks.write_table(metrics.roc_auc(scored, score_col="prediction", by=["fold"]), f"{run_dir}/fold_auc")
+    return scored
+
+
+def permutation_importance(valid: DataFrame, trained: Trained, seed: int = 5) -> DataFrame:
+    """How much validation AUC is lost when the values of one feature are exchanged among the rows at random.
+
+    Rows are numbered twice, in order of key and in order of a seeded hash of
+    the key and the feature; each row takes the value of the row that has its
+    number in the other order.
+    """
+    spark = valid.sparkSession
+    base = materialize(positions.with_position(valid, [ID_COL]).drop("n"))
+    names = trained.encoding.features
+    valid_auc = metrics.auc_value(trained.score(base, [LABEL_COL]), LABEL_COL, "prediction")
+
+    def without(feature: str) -> tuple:
+        mixed = base.select(F.xxhash64(F.lit(seed), F.lit(feature), ID_COL).alias("at"), F.col(feature).alias("value"), ID_COL)
+        mixed = positions.with_position(mixed, ["at", ID_COL]).select("pos", "value")
+        changed = base.join(mixed, "pos").withColumn(feature, F.col("value"))
+        auc = metrics.auc_value(trained.score(changed, [LABEL_COL]), LABEL_COL, "prediction")
+        return feature, valid_auc, auc, None if auc is None else valid_auc - auc
+
+    rows = sorted(side_by_side(spark, without, names), key=lambda row: (-(row[3] or 0.0), row[0]))
+    return spark.createDataFrame([(*row, rank) for rank, row in enumerate(rows, start=1)],
+                                 "feature string, valid_auc double, shuffled_auc double, importance double, rank int")

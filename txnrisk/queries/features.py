@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from txnrisk.columns import (ID_COL, TIME_COL, V0_COUNT_KEYS, V0_RATIO_KEYS, V0_RATIO_VALUES, V1_CATEGORICAL_COLS,
                              V1_DOMAIN_COLS)
 from txnrisk.operators import groups
+from txnrisk.operators.drift import population_stability
 from txnrisk.operators.encoding import expand_domains, ordinal_encode, ordinal_fit, unseen_values
 from txnrisk.operators.joins import enrich
-from txnrisk.operators.profile import flag_uninformative, profile_columns
+from txnrisk.operators.profile import profile_columns, screen_columns
+from txnrisk.operators.velocity import recent_activity
 from txnrisk.plans import features as plans
-from txnrisk.session import job_dir
+from txnrisk.session import job_dir, materialize
 from txnrisk.sources.tables import SPLITS, identity, transactions
 
 
@@ -33,7 +35,8 @@ def enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def v0_group_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 group ratios and 3 group counts of feature set v0 on the joined train rows."""
-    feats = plans.v0_inputs(spark, data_dir, "train")
+    feats = groups.add_group_features(plans.joined_split(spark, data_dir, "train"), V0_RATIO_VALUES, V0_RATIO_KEYS,
+                                      V0_COUNT_KEYS)
     names = [f"{v}_to_{kind}_{k}" for v in V0_RATIO_VALUES for kind in ("mean", "std") for k in V0_RATIO_KEYS]
     return feats.select(ID_COL, *names, *[f"{k}_count" for k in V0_COUNT_KEYS])
 
@@ -92,8 +95,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def uninformative_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mostly-null, near-constant and single-valued columns of the joined train table."""
-    flags = flag_uninformative(profile_columns(plans.joined_split(spark, data_dir, "train")))
-    return flags.select("column_name", "too_null", "too_constant", "one_value", "dropped")
+    return screen_columns(materialize(plans.joined_split(spark, data_dir, "train")))
 
 
 def v0_prune_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,8 +106,8 @@ def v0_prune_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joined columns with at most one distinct value in train or in test."""
-    prof = {s: profile_columns(plans.joined_split(spark, data_dir, s))
-            .select("column_name", (F.col("distinct_count") <= 1).alias(f"one_value_{s}")) for s in SPLITS}
+    prof = {s: screen_columns(materialize(plans.joined_split(spark, data_dir, s)))
+            .select("column_name", F.col("one_value").alias(f"one_value_{s}")) for s in SPLITS}
     both = prof["train"].join(prof["test"], "column_name", "inner")
     return both.where(F.col("one_value_train") | F.col("one_value_test"))
 
@@ -121,3 +123,14 @@ def build_features_v1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write feature set v1 and its category dictionary; returns both splits' rows."""
     fs = plans.build_features_v1(spark, data_dir, job_dir(spark, "features_v1", data_dir))
     return _union(df.select(F.lit(s).alias("split"), *plans.V1_OUTPUT_COLS) for s, df in fs.tables.items())
+
+
+def card_velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction's card activity over the preceding 1, 7 and 30 days, per split."""
+    return _union(recent_activity(transactions(spark, data_dir, s, TIME_COL, "TransactionAmt", "card1"))
+                  .select(F.lit(s).alias("split"), "*") for s in SPLITS)
+
+
+def drift_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each column of the joined tables shifts between train and test."""
+    return population_stability(*(plans.joined_split(spark, data_dir, s) for s in SPLITS))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.columns import ID_COL, TIME_COL
 from txnrisk.plans import upsert
 from txnrisk.session import job_dir
 from txnrisk.sources import ingest
@@ -24,22 +25,17 @@ def ingest_identity(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_stats_upsert(spark: SparkSession, data_dir: str, batches: int = 8) -> DataFrame:
     """Per-card statistics maintained by merging batches of whole days.
 
-    The event days are cut into ``batches`` contiguous day ranges, merged
-    newest first (any order gives the same table), and the newest range is
-    merged a second time to show that re-merging changes nothing.
+    The event days are cut into ``batches`` contiguous ranges, merged newest
+    first (any order gives the same table); the first and last also take all
+    days beyond.  The newest is merged a second time, which changes nothing.
     """
     table_dir = job_dir(spark, "card_stats", data_dir)
-    raw = read_raw(spark, data_dir, "train_transaction").select("TransactionID", "TransactionDT",
-                                                                  "TransactionAmt", "card1")
-    day = F.floor(F.col("TransactionDT") / 86400)
-    bounds = raw.agg(F.min(day).alias("lo"), F.max(day).alias("hi")).first()
-    if bounds["lo"] is None:
-        return upsert.card_table(spark, table_dir) if upsert.has_table(spark, table_dir) else \
-            spark.createDataFrame([], upsert.TABLE_SCHEMA)
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
-    width = max(1, -(-(hi - lo + 1) // batches))
-    starts = list(range(lo, hi + 1, width))
-    for start in reversed(starts):
-        upsert.merge_days(spark, table_dir, raw.where(day.between(start, start + width - 1)))
-    upsert.merge_days(spark, table_dir, raw.where(day.between(starts[-1], starts[-1] + width - 1)))
+    raw = read_raw(spark, data_dir, "train_transaction").select(ID_COL, TIME_COL, "TransactionAmt", "card1")
+    low, high = raw.agg(F.min(TIME_COL), F.max(TIME_COL)).first()
+    first, last = (low or 0) // upsert.DAY, (high or 0) // upsert.DAY
+    width = -(-(last - first + 1) // batches)
+    starts = [upsert.FIRST_DAY, *range(first + width, last + 1, width)]
+    ranges = list(zip(starts, [*(start - 1 for start in starts[1:]), upsert.LAST_DAY]))
+    for days in [*reversed(ranges), ranges[-1]]:
+        upsert.merge_days(spark, table_dir, raw, *days)
     return upsert.card_table(spark, table_dir)

@@ -83,20 +83,22 @@ def sampling_sweep_sizes(spark: SparkSession, data_dir: str, steps: int = 19) ->
                        (F.col("positives") + negatives).alias("sample_rows"))
 
 
-def _part_summary(df: DataFrame, key: str) -> DataFrame:
-    return (df.groupBy(key)
-            .agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col(LABEL_COL) == 1, True)).alias("frauds"),
-                 F.min(TIME_COL).alias("first_dt"), F.max(TIME_COL).alias("last_dt"))
-            .select(key, "rows", "frauds",
-                    F.when(F.col("rows") > 0, F.col("frauds") / F.col("rows")).alias("fraud_rate"),
+def _part_summary(df: DataFrame, key: str, parts: list) -> DataFrame:
+    """One row for each of ``parts``, also for those without rows."""
+    listed = df.sparkSession.createDataFrame([(part,) for part in parts], f"{key} {df.schema[key].dataType.simpleString()}")
+    found = df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col(LABEL_COL) == 1, True)).alias("frauds"),
+        F.min(TIME_COL).alias("first_dt"), F.max(TIME_COL).alias("last_dt"))
+    return (listed.join(F.broadcast(found), key, "left").na.fill(0, ["rows", "frauds"])
+            .select(key, "rows", "frauds", F.when(F.col("rows") > 0, F.col("frauds") / F.col("rows")).alias("fraud_rate"),
                     "first_dt", "last_dt"))
 
 
 def holdout_split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, frauds, fraud rate and time range of the fit and validation parts."""
-    return _part_summary(holdout_split(spark, data_dir), "part")
+    return _part_summary(holdout_split(spark, data_dir), "part", ["train", "valid"])
 
 
 def label_rate_by_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, frauds, fraud rate and time range of each contiguous fold."""
-    return _part_summary(contiguous_folds(spark, data_dir), "fold")
+    return _part_summary(contiguous_folds(spark, data_dir), "fold", list(range(N_FOLDS)))

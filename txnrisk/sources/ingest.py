@@ -39,17 +39,23 @@ def ingest_transactions(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
                                  transaction_problems(raw, split == "train").alias("__bad")))
     rows = reduce(DataFrame.unionByName, frames)
     write_table(rows.where("__bad").drop("__bad"), f"{out_dir}/quarantine", partition_by="split")
-    clean = rows.where(~F.col("__bad")).drop("__bad").dropDuplicates(["split", ID_COL])
-    clean_path = write_table(clean, f"{out_dir}/transactions", partition_by="split")
-    written = spark.read.parquet(clean_path).groupBy("split").agg(F.count(F.lit(1)).alias("rows_written"))
+    valid = rows.where(~F.col("__bad")).drop("__bad")
+    clean_path = write_table(valid.dropDuplicates(["split", ID_COL]), f"{out_dir}/transactions", partition_by="split")
+    copies = valid.groupBy("split", ID_COL).agg((F.count(F.lit(1)) - 1).alias("copies"))
+    repeated = copies.groupBy("split").agg(F.sum("copies").alias("rows_repeated"))
+    written = spark.read.schema(valid.schema).parquet(clean_path).groupBy("split").agg(F.count(F.lit(1)).alias("rows_written"))
     counts = rows.groupBy("split").agg(F.count(F.lit(1)).alias("rows_read"),
                                        F.count(F.when(F.col("__bad"), True)).alias("rows_invalid"))
-    out = counts.join(written, "split", "left").select(
-        "split", "rows_read", "rows_invalid",
-        (F.col("rows_read") - F.col("rows_invalid") - F.coalesce(F.col("rows_written"), F.lit(0)))
-        .alias("rows_repeated"),
-        F.coalesce(F.col("rows_written"), F.lit(0)).alias("rows_written"))
-    return out
+    return _for_each_split(spark, counts, repeated, written).select(
+        "split", "rows_read", "rows_invalid", "rows_repeated", "rows_written")
+
+
+def _for_each_split(spark: SparkSession, *counts: DataFrame) -> DataFrame:
+    """The counts side by side, with one row for each split, 0 where it has none."""
+    out = spark.createDataFrame([(split,) for split in SPLITS], "split string")
+    for table in counts:
+        out = out.join(table, "split", "left")
+    return out.na.fill(0)
 
 
 def ingest_identity(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -64,22 +70,17 @@ def ingest_identity(spark: SparkSession, data_dir: str, out_dir: str) -> DataFra
         frames.append(raw.select(F.lit(split).alias("split"), "*"))
     rows = reduce(DataFrame.unionByName, frames)
     write_table(rows.where(F.col(ID_COL).isNull()), f"{out_dir}/identity_quarantine", partition_by="split")
-    clean_path = write_table(rows.where(F.col(ID_COL).isNotNull()).distinct(), f"{out_dir}/identity",
-                             partition_by="split")
-    clean = spark.read.parquet(clean_path)
-    per_split = []
-    for split in SPLITS:
-        recs = clean.where(F.col("split") == split).drop("split")
-        tx = read_raw(spark, data_dir, f"{split}_transaction").select(ID_COL).where(F.col(ID_COL).isNotNull())
-        cov = identity_coverage(tx, recs).select(F.lit(split).alias("split"), "orphan_records", "conflicting_keys")
-        per_split.append(cov)
-    coverage = reduce(DataFrame.unionByName, per_split)
+    keyed = rows.where(F.col(ID_COL).isNotNull())
+    clean_path = write_table(keyed.distinct(), f"{out_dir}/identity", partition_by="split")
+    clean = spark.read.schema(keyed.schema).parquet(clean_path)
+    coverage = reduce(DataFrame.unionByName, [
+        identity_coverage(read_raw(spark, data_dir, f"{split}_transaction").select(ID_COL).where(F.col(ID_COL).isNotNull()),
+                          clean.where(F.col("split") == split).drop("split"))
+        .select(F.lit(split).alias("split"), "orphan_records", "conflicting_keys") for split in SPLITS])
+    copies = keyed.groupBy(*keyed.columns).agg((F.count(F.lit(1)) - 1).alias("copies"))
+    repeated = copies.groupBy("split").agg(F.sum("copies").alias("rows_repeated"))
     counts = rows.groupBy("split").agg(F.count(F.lit(1)).alias("rows_read"),
                                        F.count(F.when(F.col(ID_COL).isNull(), True)).alias("rows_invalid"))
     written = clean.groupBy("split").agg(F.count(F.lit(1)).alias("rows_written"))
-    return (counts.join(written, "split", "left").join(coverage, "split", "left")
-            .select("split", "rows_read", "rows_invalid",
-                    (F.col("rows_read") - F.col("rows_invalid") - F.coalesce(F.col("rows_written"), F.lit(0)))
-                    .alias("rows_repeated"),
-                    F.coalesce(F.col("rows_written"), F.lit(0)).alias("rows_written"),
-                    "conflicting_keys", "orphan_records"))
+    return _for_each_split(spark, counts, repeated, written, coverage).select(
+        "split", "rows_read", "rows_invalid", "rows_repeated", "rows_written", "conflicting_keys", "orphan_records")

@@ -61,13 +61,3 @@ def read_table(spark: SparkSession, table_dir: str, fmt: str = "parquet", schema
     if fmt == "csv":
         reader = reader.option("header", True)
     return reader.load(path)
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (such as a fingerprint log line) through the cluster file system."""
-    fs, p, _ = _fs(spark, path)
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()

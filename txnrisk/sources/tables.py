@@ -1,7 +1,8 @@
 """Declared schemas and readers for the raw card-payment tables.
 
-Every reader applies a declared schema (no inference), turns floating NaN into
-NULL (missing means NULL everywhere in this library) and prunes nothing itself:
+Columns are matched by name.  Declared ones get their declared type and must be
+there; any other column passes through as it is stored.  Floating NaN becomes
+NULL (missing means NULL everywhere in this library).  Readers prune nothing:
 Catalyst pushes the caller's projections and filters into the Parquet scan.
 """
 
@@ -77,25 +78,28 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     ])
 
 
+def with_declared_types(df: DataFrame, name: str) -> DataFrame:
+    """Declared columns first, in their declared order and type, then all others."""
+    schema = SCHEMAS[name]
+    missing = [c for c in schema.names if c not in df.columns]
+    if missing:
+        raise ValueError(f"{name} lacks the columns {', '.join(missing)}")
+    declared = [F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields]
+    return nan_to_null(df.select(*declared, *[F.col(f"`{c}`") for c in df.columns if c not in schema.names]))
+
+
 def read_raw(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one raw table as stored (repeated rows kept) with its declared schema.
+    """Read one raw table as stored (repeated rows kept), see :func:`with_declared_types`.
 
-    Parquet columns are cast to the declared types; CSV is parsed with the
-    schema directly and treats empty fields and ``NA`` as missing.
+    In CSV, empty fields and ``NA`` are missing, and columns that are not
+    declared are text.
     """
-    schema = SCHEMAS[name]
     if fmt == "csv":
-        df = (spark.read.schema(schema).option("header", True).option("nullValue", "")
-              .option("nanValue", "NaN").csv(f"{data_dir.rstrip('/')}/{name}.csv"))
-        df = df.select([F.when(F.col(c).cast("string") != "NA", F.col(c)).alias(c) for c in df.columns])
+        df = spark.read.option("header", True).csv(f"{data_dir.rstrip('/')}/{name}.csv")
+        df = df.select([F.when(~F.col(f"`{c}`").isin("NA", ""), F.col(f"`{c}`")).alias(c) for c in df.columns])
     else:
         df = spark.read.parquet(table_path(data_dir, name))
-        have = set(df.columns)
-        df = df.select([
-            (F.col(f.name).cast(f.dataType) if f.name in have else F.lit(None).cast(f.dataType)).alias(f.name)
-            for f in schema.fields
-        ])
-    return nan_to_null(df)
+    return with_declared_types(df, name)
 
 
 def transactions(spark: SparkSession, data_dir: str, split: str, *cols: str) -> DataFrame:
@@ -105,14 +109,14 @@ def transactions(spark: SparkSession, data_dir: str, split: str, *cols: str) ->
     ``duplicate_transactions`` reports any key whose copies differ), so the
     distinct rows of a projection that includes the key are one row per key.
     Projecting first keeps the scan and the shuffle as narrow as the job needs,
-    and ``distinct`` on a few columns plans as a hash aggregate with map-side
-    combining.  Whole rows (no columns named) keep the first row per key
+    and rows are dealt out by key, so that the join that usually follows needs
+    no second shuffle.  Whole rows (no columns named) keep the first row per key
     instead, which sorts on the key alone rather than hashing every column.
     """
     df = read_raw(spark, data_dir, f"{split}_transaction")
     if not cols:
         return df.dropDuplicates([ID_COL])
-    return df.select(*dict.fromkeys([ID_COL, *cols])).distinct()
+    return df.select(*dict.fromkeys([ID_COL, *cols])).repartition(ID_COL).distinct()
 
 
 def identity(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
@@ -120,7 +124,7 @@ def identity(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
 
     A key can still carry two different records; both are kept.
     """
-    return read_raw(spark, data_dir, f"{split}_identity").where(F.col(ID_COL).isNotNull()).distinct()
+    return read_raw(spark, data_dir, f"{split}_identity").where(F.col(ID_COL).isNotNull()).repartition(ID_COL).distinct()
 
 
 def submission_template(spark: SparkSession, data_dir: str) -> DataFrame:
