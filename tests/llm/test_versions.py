@@ -20,6 +20,13 @@ def test_small_tables_admit_that_they_are_full():
     assert versions.peel(versions.sketch(a), versions.sketch(b)) is None
 
 
+def test_peeling_ends_when_a_sum_passes_for_a_digest():
+    for place in (1, 0):
+        counts, sums = [0] * 24, [0] * 24
+        counts[place] = 1  # with sum 0, which is a valid digest of cells 0, 8 and 16
+        assert versions.peel((counts, sums), versions.sketch([])) is None
+
+
 def test_likeness(documents):
     text = "First part.\nSecond part.\nThird part. Fourth part."
     docs = documents([text, None, "", "x" * 100_000, text]).withColumnRenamed("id", "other").replace("b", text, "other")

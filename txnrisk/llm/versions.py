@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from base64 import b64encode
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from struct import pack
 
 import pyarrow as pa
@@ -20,56 +20,66 @@ import xxhash
 from pyspark.sql import DataFrame
 
 CELLS = 24
+ROWS_AT_ONCE = 256
 _SENTENCE = re.compile(rb"\n+|(?<=[.!?]) +")
 _CHECK = 20  # low bits of a digest that follow from the others, so that a cell with one digest is known as such
-_MIX = 0x9E3779B97F4A7C15
+_LOW = (1 << _CHECK) - 1
+_MIX, _SHIFT = 0x9E3779B97F4A7C15, 44
 
 Cells = tuple[list[int], list[int]]  # how many digests a cell holds, and their bitwise sum
 
 
-def _checked(key: int) -> int:
-    return key << _CHECK | (key * _MIX & 0xFFFFFFFFFFFFFFFF) >> (64 - _CHECK)
-
-
 def digests(text: str) -> list[int]:
     """One digest for each paragraph, or sentence of a longer one; a repeated one gets a new digest each time."""
-    seen: Counter = Counter()
-    found = []
-    for part in _SENTENCE.split(text.encode()):
-        if part:
-            found.append(_checked(xxhash.xxh64_intdigest(part, seed=seen[part]) >> _CHECK))
+    parts = [part for part in _SENTENCE.split(text.encode()) if part]
+    if len(set(parts)) == len(parts):
+        keys = [xxhash.xxh64_intdigest(part) >> _CHECK for part in parts]
+    else:
+        seen: Counter = Counter()
+        keys = []
+        for part in parts:
+            keys.append(xxhash.xxh64_intdigest(part, seed=seen[part]) >> _CHECK)
             seen[part] += 1
-    return found
-
-
-def _places(digest: int, third: int) -> tuple[int, int, int]:
-    return digest % third, third + (digest >> 20) % third, 2 * third + (digest >> 40) % third
+    return [key << _CHECK | key * _MIX >> _SHIFT & _LOW for key in keys]
 
 
 def sketch(items: list[int], cells: int = CELLS) -> Cells:
-    """The table of a set of digests."""
+    """The table of a set of digests, each in one cell of every third of the table."""
     third, counts, sums = cells // 3, [0] * cells, [0] * cells
     for digest in items:
-        for place in _places(digest, third):
+        for place in (digest % third, third + (digest >> 20) % third, 2 * third + (digest >> 40) % third):
             counts[place] += 1
             sums[place] ^= digest
     return counts, sums
 
 
 def peel(a: Cells, b: Cells) -> tuple[list[int], list[int]] | None:
-    """The digests only in ``a`` and only in ``b``, or None if too many differ for the size of the tables."""
+    """The digests only in ``a`` and only in ``b``, or None if too many differ for the size of the tables.
+
+    About one cell in a million holds several digests that look like one.  Such
+    a digest mostly belongs elsewhere and is passed over; what it spoils
+    otherwise shows in the end, and larger tables then settle it.
+    """
     counts, sums = [x - y for x, y in zip(a[0], b[0])], [x ^ y for x, y in zip(a[1], b[1])]
-    third, found, waiting = len(counts) // 3, ([], []), list(range(len(counts)))
+    third, found = len(counts) // 3, ([], [])
+    waiting = [place for place, count in enumerate(counts) if count == 1 or count == -1]
     while waiting:
         place = waiting.pop()
         side, digest = counts[place], sums[place]
-        if side in (1, -1) and _checked(digest >> _CHECK) == digest:
+        if (side == 1 or side == -1) and (digest >> _CHECK) * _MIX >> _SHIFT & _LOW == digest & _LOW:
+            places = (digest % third, third + (digest >> 20) % third, 2 * third + (digest >> 40) % third)
+            if place not in places:  # the sum of several digests that passes for one by chance
+                continue
             found[side < 0].append(digest)
-            for other in _places(digest, third):
+            if len(found[0]) + len(found[1]) > len(counts):
+                return None
+            for other in places:
                 counts[other] -= side
                 sums[other] ^= digest
                 waiting.append(other)
-    return None if any(counts) or any(sums) else found
+    if any(counts) or any(sums) or not set(found[0]).isdisjoint(found[1]):
+        return None
+    return found
 
 
 def difference(a: list[int], b: list[int], tables: tuple[Cells, Cells] | None = None) -> tuple[list[int], list[int]]:
@@ -88,6 +98,41 @@ def fingerprint(table: Cells) -> str:
     return b64encode(pack(f"<{len(counts)}H{len(sums)}Q", *(count & 0xFFFF for count in counts), *sums)).decode()
 
 
+def _compared(texts: Sequence[str | None]) -> list:
+    """The fingerprint of the first text; for each other its fingerprint, what it lacks and adds, and the likeness."""
+    own = digests(texts[0] or "")
+    table = sketch(own)
+    out = [fingerprint(table)]
+    for text in texts[1:]:
+        theirs = digests(text or "")
+        their_table = sketch(theirs)
+        removed, added = difference(own, theirs, (table, their_table))
+        both = len(own) + len(theirs)
+        near = 1 - (len(removed) + len(added)) / both if both else 1.0
+        out += [fingerprint(their_table), removed, added, near]
+    return out
+
+
+def compare_batches(batches: Iterable[pa.RecordBatch], others: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """:func:`compare_versions` for Arrow batches, a few rows at a time, for use within another step in Python."""
+    digest_list = pa.list_(pa.uint64())
+    names = ["fingerprint", *[f"{part}_{name}" for name in others for part in ("fingerprint", "removed", "added", "near")]]
+    kinds = [pa.string(), *[pa.string(), digest_list, digest_list, pa.float64()] * len(others)]
+    for whole in batches:
+        for start in range(0, whole.num_rows, ROWS_AT_ONCE):
+            batch = whole.slice(start, ROWS_AT_ONCE)
+            rows = map(_compared, zip(*(batch.column(name).to_pylist() for name in ("text", *others))))
+            columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)]
+            columns = [c.view(pa.list_(pa.int64())) if c.type == digest_list else c for c in columns]
+            yield pa.record_batch([batch.column("doc_id"), *columns], names=["doc_id", *names])
+
+
+def compared_schema(others: Sequence[str]) -> str:
+    """The columns of a comparison after ``doc_id``."""
+    own = "fingerprint_{0} string, removed_{0} array<long>, added_{0} array<long>, near_{0} double"
+    return ", ".join(["fingerprint string", *[own.format(name) for name in others]])
+
+
 def compare_versions(docs: DataFrame, others: Sequence[str]) -> DataFrame:
     """Compare the ``text`` of each row with the texts in the columns ``others``.
 
@@ -96,35 +141,6 @@ def compare_versions(docs: DataFrame, others: Sequence[str]) -> DataFrame:
     on the way to it, and ``near_*``: the share of paragraphs of both that they
     have in common, 1 if neither has any.  A null text counts as empty.
     """
-    others = list(others)
-    longs = pa.list_(pa.int64())
-
-    def signed(items):
-        return [item - (item >> 63 << 64) for item in items]
-
-    def row(texts):
-        own = digests(texts[0] or "")
-        table = sketch(own)
-        out = [fingerprint(table)]
-        for text in texts[1:]:
-            theirs = digests(text or "")
-            their_table = sketch(theirs)
-            removed, added = difference(own, theirs, (table, their_table))
-            both = len(own) + len(theirs)
-            near = 1 - (len(removed) + len(added)) / both if both else 1.0
-            out += [fingerprint(their_table), signed(removed), signed(added), near]
-        return out
-
-    names = ["fingerprint", *[f"{part}_{name}" for name in others for part in ("fingerprint", "removed", "added", "near")]]
-    kinds = [pa.string(), *[pa.string(), longs, longs, pa.float64()] * len(others)]
-    shown = ["string", *["string", "array<long>", "array<long>", "double"] * len(others)]
-
-    def compared(batches):
-        for batch in batches:
-            rows = [row(texts) for texts in zip(*(batch.column(name).to_pylist() for name in ("text", *others)))]
-            columns = zip(*rows) if rows else [()] * len(names)
-            yield pa.record_batch([batch.column("doc_id"), *map(pa.array, columns, kinds)], names=["doc_id", *names])
-
     docs = docs.select("doc_id", "text", *others)
-    schema = [f"doc_id {docs.schema['doc_id'].dataType.simpleString()}", *map("{} {}".format, names, shown)]
-    return docs.mapInArrow(compared, ", ".join(schema))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.mapInArrow(lambda batches: compare_batches(batches, others), f"doc_id {kind}, {compared_schema(others)}")
