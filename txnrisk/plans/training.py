@@ -60,9 +60,14 @@ class Trained:
 
 def train_parts(fit_part: DataFrame, valid: DataFrame, params: boosting.BoostParams, categorical: Sequence[str] = (),
                 with_train_auc: bool = True) -> Trained:
-    """Fit on one table of features with labels, and choose the round on another."""
+    """Fit on one table of features with labels, and choose the round on another.
+
+    Every round reads the inputs once per tree level, so they are stored in
+    partitions of the size that Spark's adaptive execution advises.
+    """
     encoding = fit_encoding(fit_part, categorical=list(categorical))
-    inputs = [encode_inputs(part, encoding, keep=KEEP).persist() for part in (fit_part, valid)]
+    inputs = [materialize(encode_inputs(part, encoding, keep=KEEP).hint("rebalance", ID_COL)).persist()
+              for part in (fit_part, valid)]
     fitted = boosting.fit_until_patience(*inputs, params, max_bins=max_categories(encoding), with_train_auc=with_train_auc)
     for part in inputs:
         part.unpersist()
