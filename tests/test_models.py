@@ -11,6 +11,7 @@ from txnrisk.model import boosting
 from txnrisk.model.boosting import BoostParams, best_round
 from txnrisk.plans import training
 from txnrisk.plans.features import build_features_v0
+from txnrisk.queries import models
 
 
 @pytest.fixture(scope="module")
@@ -29,6 +30,12 @@ def test_best_round_patience_rule():
     assert best_round(curve, patience=3) == 5
 
 
+def test_parameter_search_tries_the_whole_number_of_draws(monkeypatch):
+    monkeypatch.setattr(models, "_run_dir", lambda *settings: "unused")
+    monkeypatch.setattr(training, "parameter_search", lambda *place, trials, base: training.draw_parameters(trials, seed=11))
+    assert len(models.parameter_search_run(None, "unused")) == 500
+
+
 def test_cut_model_scores_like_its_trees(spark, boosted):
     from txnrisk.columns import LABEL_COL
     inputs, model = boosted
