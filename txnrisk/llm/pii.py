@@ -62,6 +62,16 @@ class Kind:
 
 
 _LOCAL = r"[A-Za-z0-9._%+-]"
+# Countries by the length of their account numbers, so that a span ends where the number does.
+_ACCOUNTS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+_ACCOUNT = "|".join(rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}"
+                    for length, countries in _ACCOUNTS.items())
 KINDS = (
     Kind("email", rf"(?:(?<!{_LOCAL})|\G){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
          lambda span: F.lit(True), 0.9, r"mail|contact|kontakt|correo|courriel"),
@@ -73,7 +83,7 @@ KINDS = (
          0.8, r"card|credit|debit|visa|karte|carte|tarjeta"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]",
          lambda span: F.length(_digits(span)).between(9, 15), 0.7, r"phone|call|mobile|\btel|fax|t[eé]l[eé]fon"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])",
+    Kind("iban", rf"(?<![A-Za-z0-9])(?:{_ACCOUNT})(?![A-Za-z0-9])",
          lambda span: mod97(F.replace(span, F.lit(" "))), 0.9, r"iban|account|bank|konto|compte|cuenta", proof=False),
     Kind("local_phone", r"(?<![0-9+().-]|[0-9]\x20)\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
          lambda span: F.lit(True), 0.4, r"phone|call|mobile|\btel|fax|t[eé]l[eé]fon", proof=False),
