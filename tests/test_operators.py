@@ -73,6 +73,16 @@ def test_profile_thresholds(spark):
         assert {r["column_name"]: r["dropped"] for r in flags.collect()}["x"] is expect
 
 
+def test_screening_finds_nearly_constant_columns_of_any_type(spark):
+    df = spark.range(1000).select(
+        F.when(F.col("id") % 20 > 0, "usual").otherwise("rare").alias("text"), (F.col("id") % 20 > 0).alias("flag"),
+        F.when(F.col("id") % 20 > 0, 2 ** 60 + 1).otherwise(F.col("id")).alias("large"),
+        F.when(F.col("id") % 20 > 0, 0.1).otherwise(F.col("id")).alias("fraction"),
+        F.when(F.col("id") % 5 > 0, "usual").otherwise("other").alias("varied"))
+    found = {r["column_name"]: r["too_constant"] for r in profile.screen_columns(df).collect()}
+    assert found == {"text": True, "flag": True, "large": True, "fraction": True, "varied": False}
+
+
 def test_profile_label_is_protected_and_negative_zero(spark):
     df = spark.createDataFrame([(i, 1 if i < 3 else 0, -0.0 if i % 2 else 0.0) for i in range(100)],
                                "TransactionID long, isFraud int, z double")
