@@ -50,6 +50,18 @@ def test_passages_point_into_the_text():
     assert [text[p["start"]:p["end"]] for p in found] == ["VILE, rotten", "Évil"]
 
 
+@pytest.mark.parametrize("text, passage", [
+    ("calm \u201cvile\u201d calm", "vile"), ("calm\u2014vile\u2014calm", "vile"), ("calm\u00a0vile\u2026", "vile"),
+    ("\u5929\u6c14" * 9 + "\u574f\u4eba" + "\u5929\u6c14" * 9 + "\u3002", "\u574f\u4eba"),
+    ("\u0e01\u0e32" * 9 + "\u0e40\u0e25\u0e27" + "\u0e01\u0e32" * 9, "\u0e40\u0e25\u0e27"),
+    ("calm\U0001f595calm", "\U0001f595"),
+])
+def test_words_end_at_any_punctuation_and_need_no_blanks(text, passage):
+    known = {word.encode(): 5.0 for word in ("vile", "\u574f\u4eba", "\u0e40\u0e25\u0e27", "\U0001f595")}
+    found = toxicity.toxic_passages(toxicity.WordScores(toxicity.ToxicityModel(known, other=-0.1, rate=2.0)), text)
+    assert [text[p["start"]:p["end"]] for p in found] == [passage]
+
+
 def test_models_without_labels(spark, odd_documents):
     labels = spark.createDataFrame([(1, None, None), (None, 1, 1), (4, 1, 0)], "doc_id long, quality int, toxic int")
     n = odd_documents.count()

@@ -2,7 +2,9 @@
 
 Words and their stems get log-odds between toxic and other labelled documents,
 with a Dirichlet prior that expects no difference; a word that
-is not known counts as its longest known stem.  In a document, the
+is not known counts as its longest known stem.  Scripts without blanks between
+words give overlapping runs of two or three characters instead, and a pictograph
+is a word of its own.  In a document, the
 passages whose words add up to most are found in one linear scan.  How high
 such a sum rises by chance follows an extreme-value distribution, which turns
 each sum into evidence that is comparable between short and long documents.
@@ -11,6 +13,7 @@ each sum into evidence that is comparable between short and long documents.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections import Counter
 from dataclasses import dataclass
 
@@ -21,8 +24,17 @@ from pyspark.sql import functions as F
 
 from txnrisk.llm.labels import fit_logistic, training_sample
 
-# Letters stay and so does anything beyond ASCII; the rest separates words.
+# ASCII letters stay and so does anything beyond ASCII that is no punctuation; the rest separates words.
 _LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
+_KINDS = {c: unicodedata.category(c) for c in map(chr, range(128, 0x20000))}
+_BREAKS = re.compile("[" + "".join(c for c, kind in _KINDS.items() if kind[0] in "PZ" or kind in ("Cc", "Sm", "Sc")) + "\u200b]")
+_SIGNS = "".join(c for c, kind in _KINDS.items() if kind == "So")
+_PAIRS = ("\u3005-\u3007\u3041-\u30ff\u3105-\u312f\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f"
+          "\U00020000-\U000323af")  # Chinese, Japanese
+_TRIPLES = "\u0e01-\u0eff\u1000-\u109f\u1780-\u17ff\u1950-\u19df\u1a20-\u1aaf\uaa60-\uaa7f"  # Thai, Lao, Burmese, Khmer, Tai
+_UNSPACED = re.compile(f"[{_PAIRS}{_TRIPLES}{_SIGNS}]")
+_WORD = re.compile(f"(?P<pairs>[{_PAIRS}]+)|(?P<triples>[{_TRIPLES}]+)|[{_SIGNS}]|[^ {_PAIRS}{_TRIPLES}{_SIGNS}]+")
+_RUNS = {"pairs": 2, "triples": 3}
 PRIOR = 1.0  # documents added to the count of each word, split between the classes by their size
 SURE = 2.58
 OTHER_WORD = -0.1
@@ -72,9 +84,28 @@ def _plain(text: str) -> bytes:
     low = text.lower()
     if len(low) != len(text):  # a few letters become two, which would shift what follows
         low = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
+    if not low.isascii():
+        low = _BREAKS.sub(" ", low)
     return low.encode().translate(_LETTERS)
 
 
+def _spans(plain: str) -> list[tuple[int, int]]:
+    """Where the words of a plain text stand."""
+    spans = []
+    for match in _WORD.finditer(plain):
+        start, end = match.span()
+        size = min(end - start, _RUNS.get(match.lastgroup, end - start))
+        spans += [(at, at + size) for at in range(start, end - size + 1)]
+    return spans
+
+
+def _words(plain: bytes) -> list[bytes]:
+    """The words of a plain text."""
+    if plain.isascii() or not _UNSPACED.search(text := plain.decode()):
+        return plain.split()
+    return [text[start:end].encode() for start, end in _spans(text)]
+
+
 def _stems(word: bytes) -> list[bytes]:
     """The stems of a word, longest first; a mark keeps them apart from whole words."""
     return [word[:n] + b"~" for n in STEMS if len(word) > n]
@@ -97,7 +128,7 @@ class WordScores(dict):
     def of(self, text: str) -> tuple[bytes, np.ndarray]:
         """The text with its words apart, and their scores."""
         plain = _plain(text)
-        words = plain.split()
+        words = _words(plain)
         return plain, np.fromiter(map(self.__getitem__, words), float, len(words))
 
 
@@ -109,9 +140,8 @@ def toxic_passages(words: WordScores, text: str) -> list[dict]:
     found = [(a, b, model.rate * s - chance) for a, b, s in maximal_segments(scores) if model.rate * s > chance]
     if not found:
         return []
-    spans = [m.span() for m in re.finditer(rb"[^ ]+", plain)]
-    return [{"start": len(plain[:spans[a][0]].decode()), "end": len(plain[:spans[b - 1][1]].decode()),
-             "evidence": float(e)} for a, b, e in found]
+    spans = _spans(plain.decode())
+    return [{"start": spans[a][0], "end": spans[b - 1][1], "evidence": float(e)} for a, b, e in found]
 
 
 def _evidence(model: ToxicityModel, words: int, sums: list[float]) -> float:
@@ -126,7 +156,7 @@ def _word_counts(sample: DataFrame) -> DataFrame:
         for batch in batches:
             counts = Counter(), Counter()
             for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
-                words = set(_plain(text).split())
+                words = set(_words(_plain(text)))
                 counts[label].update(words.union(*map(_stems, words)))
             for label, found in enumerate(counts):
                 yield pa.record_batch([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64()),
