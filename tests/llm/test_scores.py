@@ -1,6 +1,7 @@
 """Models that judge whole documents, on held-out labels and on made-up odd rows."""
 
 import os
+from base64 import b64encode
 
 import numpy as np
 import pytest
@@ -102,6 +103,25 @@ def test_garbled_text_is_rejected(documents, vocabularies):
     assert [r["doc_id"] for r in rows if not r["kept"]] == [80]
 
 
+def test_few_long_words_are_judged_by_their_tokens(documents, vocabularies):
+    """Lines of encoded bytes, made up for this test, among ordinary texts."""
+    rng = np.random.default_rng(4)
+    words = "the of and in that with from people time water place under again house small large".split()
+    texts = [" ".join(rng.choice(words, 150)) for _ in range(80)]
+    texts.append("\n".join(b64encode(rng.bytes(57)).decode() for _ in range(12)))
+    rows = fertility.judge(documents(texts), os.path.join(vocabularies, "byte_bpe_multi_50k.tiktoken")).collect()
+    assert [r["doc_id"] for r in rows if not r["kept"]] == [80]
+
+
+def test_entropy_reads_every_token():
+    def entropy(ids):
+        return fertility.token_measures(np.array(ids), len(ids), np.zeros(300, bool))[2]
+
+    assert entropy(range(255)) == pytest.approx(1) and entropy([5]) == 1 and entropy([5] * 50) == 0
+    assert entropy([*range(128), *[7] * 127]) == pytest.approx(128 / 255)
+    assert entropy([1, 2] * 20) == pytest.approx(np.log(2) / np.log(40))
+
+
 def test_tokeniser_odd_rows(odd_documents, vocabularies):
     path = os.path.join(vocabularies, "byte_bpe_multi_50k.tiktoken")
     rows = fertility.judge(odd_documents.withColumn("lang", F.lit(None)), path)

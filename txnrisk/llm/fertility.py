@@ -69,33 +69,40 @@ def _fragments(vocabulary: str) -> np.ndarray:
 def token_measures(ids: np.ndarray, chars: int, fragments: np.ndarray) -> tuple[float, float, float | None]:
     """Characters per token, share of fragments, and mean entropy of ``WINDOW`` tokens in a row, 1 if all differ.
 
-    Windows make long and short texts comparable; a text shorter than one has no entropy.
+    Windows make long and short texts comparable.  The last one may be shorter
+    and counts by its length; a text without tokens has no entropy.
     """
-    if not len(ids):
+    n = len(ids)
+    if not n:
         return 0.0, 0.0, None
-    full = len(ids) // WINDOW
-    cells = np.arange(full * WINDOW) // WINDOW * len(fragments) + ids[:full * WINDOW]
-    share = np.unique(cells, return_counts=True)[1] / WINDOW
-    entropy = float(-(share @ np.log(share)) / full / np.log(WINDOW)) if full else None
-    return chars / len(ids), float(fragments[ids].mean()), entropy
+    cells, times = np.unique(np.arange(n) // WINDOW * len(fragments) + ids, return_counts=True)
+    size = np.minimum(WINDOW, n - cells // len(fragments) * WINDOW)
+    # a token alone in the last window has no other to differ from
+    parts = np.where(size > 1, -times * np.log(times / size) / np.log(np.maximum(size, 2)), 1.0)
+    return chars / n, float(fragments[ids].mean()), float(parts.sum() / n)
 
 
 def measure(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """``doc_id``, ``lang``, the word counts and the three measures of each document; a null text counts as empty."""
+    """``doc_id``, ``lang``, the word counts, ``n_tokens`` and the three measures of each document.
+
+    A null text counts as empty.
+    """
 
     def measured(batches):
         encode, fragments = load_vocabulary(vocabulary).encode_ordinary, _fragments(vocabulary)
         for batch in batches:
             texts = [text or "" for text in batch.column("text").to_pylist()]
             counts = np.array([word_counts(text) for text in texts], np.int64).reshape(-1, len(_COUNTS))
-            values = [token_measures(np.array(encode(text), np.int64), len(text), fragments) for text in texts]
+            ids = [np.array(encode(text), np.int64) for text in texts]
+            values = [token_measures(own, len(text), fragments) for own, text in zip(ids, texts)]
             columns = [batch.column("doc_id"), batch.column("lang"), *map(pa.array, counts.T),
+                       pa.array(list(map(len, ids)), pa.int64()),
                        *[pa.array([own[m] for own in values], pa.float64()) for m in range(len(MEASURES))]]
-            yield pa.record_batch(columns, names=["doc_id", "lang", *_COUNTS, *MEASURES])
+            yield pa.record_batch(columns, names=["doc_id", "lang", *_COUNTS, "n_tokens", *MEASURES])
 
     docs = docs.select("doc_id", "text", F.col("lang").cast("string").alias("lang"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    columns = [f"{name} long" for name in _COUNTS] + [f"{name} double" for name in MEASURES]
+    columns = [f"{name} long" for name in (*_COUNTS, "n_tokens")] + [f"{name} double" for name in MEASURES]
     return docs.mapInArrow(measured, ", ".join([f"doc_id {kind}, lang string", *columns]))
 
 
@@ -128,15 +135,15 @@ def judge(docs: DataFrame, vocabulary: str, width: float = 4.0) -> DataFrame:
 
     ``kept`` is false if the word rules fail or a measure lies outside the
     band of the document's language.  A band reaches beyond the quartiles by
-    ``width`` times their distance, and further for short texts, whose measures
-    vary more.  Repeated rows are judged alike.
+    ``width`` times their distance, and further for texts of few tokens, whose
+    measures vary more.  Repeated rows are judged alike.
     """
     measured = materialize(measure(docs, vocabulary))
     usual = bands(measured).withColumnRenamed("lang", "named")
     normal = F.lit(True)
     for m in MEASURES:
         low, high = F.col(f"usual_{m}")[0], F.col(f"usual_{m}")[1]
-        reach = (width * (high - low) + 0.03) * (1 + 8 / F.sqrt("n_words"))
+        reach = (width * (high - low) + 0.03) * (1 + 8 / F.sqrt(F.greatest("n_tokens", F.lit(1))))
         normal &= F.coalesce(F.col(m).between(low - reach, high + reach), F.lit(True))
     return measured.join(usual, F.col("lang").eqNullSafe(F.col("named")), "left").select(
         "doc_id", *_COUNTS, base_failed().alias("base_failed"), (~base_failed() & normal).alias("kept"), *MEASURES)
