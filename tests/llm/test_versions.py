@@ -15,6 +15,19 @@ def test_difference_is_exact():
         assert Counter(added) == Counter(right) - Counter(left)
 
 
+def test_an_edit_changes_little_of_a_text_without_sentences():
+    rng = random.Random(4)
+    words = " ".join("".join(rng.choices("abcdefghij", k=rng.randint(2, 9))) for _ in range(1500))
+    signs = "".join(chr(rng.randint(0x4e00, 0x9000)) for _ in range(3000))
+    for text in (words, signs, "x" * 9000):
+        half = len(text) // 2
+        own, edited = versions.digests(text), versions.digests(text[:half] + "new" + text[half:])
+        removed, added = versions.difference(own, edited)
+        assert len(own) > 8 and len(removed) + len(added) < 0.3 * (len(own) + len(edited))
+        assert b"".join(versions.pieces(text.encode())) == text.encode()
+        assert all(piece.decode() for piece in versions.pieces(text.encode()))
+
+
 def test_small_tables_admit_that_they_are_full():
     a, b = (versions.digests("\n".join(f"{side}{i}" for i in range(300))) for side in "ab")
     assert versions.peel(versions.sketch(a), versions.sketch(b)) is None

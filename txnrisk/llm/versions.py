@@ -15,6 +15,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from struct import pack
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -22,6 +23,9 @@ from pyspark.sql import DataFrame
 CELLS = 24
 ROWS_AT_ONCE = 256
 _SENTENCE = re.compile(rb"\n+|(?<=[.!?]) +")
+LONG = 400  # bytes from which a sentence is cut further
+_SHORTEST, _LONGEST = 32, 1024  # bytes of a piece of a long sentence, but for the last
+_NEAR = 16  # bytes that decide whether a piece ends behind them
 _CHECK = 20  # low bits of a digest that follow from the others, so that a cell with one digest is known as such
 _LOW = (1 << _CHECK) - 1
 _MIX, _SHIFT = 0x9E3779B97F4A7C15, 44
@@ -29,9 +33,42 @@ _MIX, _SHIFT = 0x9E3779B97F4A7C15, 44
 Cells = tuple[list[int], list[int]]  # how many digests a cell holds, and their bitwise sum
 
 
+def pieces(part: bytes) -> list[bytes]:
+    """A long sentence in pieces whose ends depend on the bytes before them, so that an edit changes only those around it.
+
+    A piece ends behind a blank, or between any two characters where there has been no blank for a while.
+    """
+    codes = np.frombuffer(part, np.uint8)
+    mixed = np.zeros(len(codes), np.uint64)
+    for back in range(_NEAR):
+        weight = np.uint64(_MIX * (2 * back + 1) ** 5 % 2 ** 64)
+        mixed[back:] += (codes[:len(codes) - back].astype(np.uint64) + np.uint64(1)) * weight
+    mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(_MIX) >> np.uint64(58)
+    blanks = np.concatenate([[0], np.cumsum(codes == 32)])
+    apart = np.ones(len(codes), bool)
+    apart[64:] = blanks[65:] > blanks[1:-64]
+    whole = np.append(codes[1:] & 0xC0 != 0x80, True)  # the next byte begins a character
+    ends = np.flatnonzero(np.where(apart, (codes == 32) & (mixed < 8), whole & (mixed < 1))) + 1
+    cuts = [0]
+    for end in [*ends.tolist(), len(part)]:
+        while end - cuts[-1] > _LONGEST:
+            cut = cuts[-1] + _LONGEST
+            while not whole[cut - 1]:
+                cut -= 1
+            cuts.append(cut)
+        if end - cuts[-1] >= _SHORTEST or end == len(part):
+            cuts.append(end)
+    return [part[a:b] for a, b in zip(cuts, cuts[1:]) if a < b]
+
+
 def digests(text: str) -> list[int]:
-    """One digest for each paragraph, or sentence of a longer one; a repeated one gets a new digest each time."""
+    """One digest for each paragraph, sentence of a longer one, or piece of a long sentence.
+
+    A repeated one gets a new digest each time.
+    """
     parts = [part for part in _SENTENCE.split(text.encode()) if part]
+    if any(len(part) > LONG for part in parts):
+        parts = [piece for part in parts for piece in (pieces(part) if len(part) > LONG else (part,))]
     if len(set(parts)) == len(parts):
         keys = [xxhash.xxh64_intdigest(part) >> _CHECK for part in parts]
     else:
