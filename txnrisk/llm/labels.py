@@ -39,15 +39,16 @@ def _with_text(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("id"))
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> tuple[float, float]:
-    """Intercept and slope of a logistic regression on one variable, by Newton's method."""
+def fit_logistic(x: np.ndarray, y: np.ndarray, times: np.ndarray | None = None, ridge: float = 1e-2) -> tuple[float, float]:
+    """Intercept and slope of a logistic regression on one variable, by Newton's method; each row counts ``times``."""
+    times = np.ones(len(x)) if times is None else times
     design = np.stack([np.ones(len(x)), x], axis=1)
-    share = (y.sum() + 0.5) / (len(y) + 1)
+    share = (times @ y + 0.5) / (times.sum() + 1)
     weights = np.array([np.log(share / (1 - share)), 0.0])
     for _ in range(50 if len(x) else 0):
         p = 1 / (1 + np.exp(-np.clip(design @ weights, -30, 30)))
-        slope = design.T @ (y - p) - ridge * weights
-        curve = (design * (p * (1 - p))[:, None]).T @ design + ridge * np.eye(2)
+        slope = design.T @ (times * (y - p)) - ridge * weights
+        curve = (design * (times * p * (1 - p))[:, None]).T @ design + ridge * np.eye(2)
         step = np.clip(np.linalg.solve(curve, slope), -2, 2)
         weights = weights + step
         if np.abs(step).max() < 1e-8:
