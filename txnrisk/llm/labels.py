@@ -26,13 +26,6 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     return materialize(_with_text(docs, chosen).select("doc_id", "text", "label"))
 
 
-def sample_by_hash(docs: DataFrame, max_rows: int) -> DataFrame:
-    """``doc_id`` and ``text`` of at most ``max_rows`` documents, picked by the hash of their id."""
-    chosen = (docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").alias("id"))
-              .orderBy(F.xxhash64("id"), "id").limit(max_rows).distinct())
-    return _with_text(docs, chosen).select("doc_id", "text")
-
-
 def _with_text(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The documents that a bounded table names in ``id``."""
     texts = docs.select("doc_id", text_of().alias("text"))
