@@ -1,6 +1,7 @@
 """Models that judge whole documents, on held-out labels and on made-up odd rows."""
 
 import os
+import timeit
 from base64 import b64encode
 
 import numpy as np
@@ -63,6 +64,23 @@ def test_words_end_at_any_punctuation_and_need_no_blanks(text, passage):
     assert [text[p["start"]:p["end"]] for p in found] == [passage]
 
 
+def test_one_letter_beyond_ascii_does_not_slow_a_text_down():
+    words = toxicity.WordScores(toxicity.ToxicityModel({}, other=-0.1))
+    text = "some words, here and there. " * 2000
+
+    def seconds(text):
+        return min(timeit.repeat(lambda: words.of(text), number=1, repeat=7))
+
+    assert seconds(text + "\u00e9") < 5 * seconds(text)
+
+
+def test_stems_count_characters():
+    """A made-up Cyrillic word of ten letters and one that shares only its first four."""
+    known = toxicity._stems("\u0433\u0430\u0434\u043e\u0441\u0442\u043d\u044b\u0439\u0434".encode())
+    assert [len(stem.decode()) - 1 for stem in known] == [8, 7, 6]
+    assert not set(known) & set(toxicity._stems("\u0433\u0430\u0434\u043e\u0432\u0430\u043b\u0438\u0441\u044c".encode()))
+
+
 def test_models_without_labels(spark, odd_documents):
     labels = spark.createDataFrame([(1, None, None), (None, 1, 1), (4, 1, 0)], "doc_id long, quality int, toxic int")
     n = odd_documents.count()

@@ -26,19 +26,29 @@ from txnrisk.llm.labels import fit_logistic, training_sample
 
 # ASCII letters stay and so does anything beyond ASCII that is no punctuation; the rest separates words.
 _LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
-_KINDS = {c: unicodedata.category(c) for c in map(chr, range(128, 0x20000))}
-_BREAKS = re.compile("[" + "".join(c for c, kind in _KINDS.items() if kind[0] in "PZ" or kind in ("Cc", "Sm", "Sc")) + "\u200b]")
-_SIGNS = "".join(c for c, kind in _KINDS.items() if kind == "So")
+
+
+def _beyond_ascii(*kinds: str) -> str:
+    """The characters beyond ASCII of some general categories, as the ranges of a character class."""
+    found = [c for c in range(128, 0x20000) if unicodedata.category(chr(c)).startswith(kinds)]
+    starts = [c for c, before in zip(found, [-1, *found]) if c != before + 1]
+    ends = [c for c, after in zip(found, [*found[1:], -1]) if c != after - 1]
+    return "".join(f"{chr(start)}-{chr(end)}" for start, end in zip(starts, ends))
+
+
+_BREAKS = re.compile(f"[{_beyond_ascii('P', 'Z', 'Cc', 'Sm', 'Sc')}\u200b]")
+_SIGNS = _beyond_ascii("So")
 _PAIRS = ("\u3005-\u3007\u3041-\u30ff\u3105-\u312f\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f"
           "\U00020000-\U000323af")  # Chinese, Japanese
 _TRIPLES = "\u0e01-\u0eff\u1000-\u109f\u1780-\u17ff\u1950-\u19df\u1a20-\u1aaf\uaa60-\uaa7f"  # Thai, Lao, Burmese, Khmer, Tai
 _UNSPACED = re.compile(f"[{_PAIRS}{_TRIPLES}{_SIGNS}]")
-_WORD = re.compile(f"(?P<pairs>[{_PAIRS}]+)|(?P<triples>[{_TRIPLES}]+)|[{_SIGNS}]|[^ {_PAIRS}{_TRIPLES}{_SIGNS}]+")
+_WORD = re.compile("(?:[!-~]++|[^ -~" + _PAIRS + _TRIPLES + _SIGNS + "])++"
+                   f"|(?P<pairs>[{_PAIRS}]+)|(?P<triples>[{_TRIPLES}]+)|[{_SIGNS}]")
 _RUNS = {"pairs": 2, "triples": 3}
 PRIOR = 1.0  # documents added to the count of each word, split between the classes by their size
 SURE = 2.58
 OTHER_WORD = -0.1
-STEMS = (8, 7, 6)  # bytes
+STEMS = (8, 7, 6)  # characters
 _REMEMBERED = 300_000
 PASSAGES = "passages array<struct<start:int,end:int,evidence:double>>"
 
@@ -84,8 +94,8 @@ def _plain(text: str) -> bytes:
     low = text.lower()
     if len(low) != len(text):  # a few letters become two, which would shift what follows
         low = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
-    if not low.isascii():
-        low = _BREAKS.sub(" ", low)
+    if not low.isascii() and (breaks := _BREAKS.findall("".join(set(low)))):  # such a class is slow on every character
+        low = low.translate(dict.fromkeys(map(ord, breaks), " "))
     return low.encode().translate(_LETTERS)
 
 
@@ -101,14 +111,17 @@ def _spans(plain: str) -> list[tuple[int, int]]:
 
 def _words(plain: bytes) -> list[bytes]:
     """The words of a plain text."""
-    if plain.isascii() or not _UNSPACED.search(text := plain.decode()):
+    if plain.isascii() or not _UNSPACED.search("".join(set(text := plain.decode()))):
         return plain.split()
     return [text[start:end].encode() for start, end in _spans(text)]
 
 
 def _stems(word: bytes) -> list[bytes]:
     """The stems of a word, longest first; a mark keeps them apart from whole words."""
-    return [word[:n] + b"~" for n in STEMS if len(word) > n]
+    if word.isascii():
+        return [word[:n] + b"~" for n in STEMS if len(word) > n]
+    text = word.decode()
+    return [text[:n].encode() + b"~" for n in STEMS if len(text) > n]
 
 
 class WordScores(dict):
