@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.llm import fertility, line_dedup, mixing, packing, pii, quality, secret_scan, simhash, toxicity
+from txnrisk.llm import bpe, collocations, fertility, line_dedup, mixing, packing, pii, quality, secret_scan, simhash, toxicity
 from txnrisk.llm.labels import held_out
 from txnrisk.llm.text import read_table, span_list, text_of
 
@@ -99,3 +99,20 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     by_rule = F.filter("spans", lambda s: s["kind"] != secret_scan.LEARNED)
     return found.select("doc_id", *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.RULES],
                         F.sha2(span_list(by_rule), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """How many tokens each document has, and digests of its token ids and of the text they decode to.
+
+    ``vocabulary`` is a vocabulary file; by default the one of 50,257 tokens in the folder that TOKENIZER_DIR names.
+    """
+    vocabulary = vocabulary or _vocabulary("byte_bpe_50k.json")
+    tokens = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
+    tokens = tokens.withColumns({"n_tokens": F.expr("octet_length(ids) div 4"), "ids_sha256": F.sha2("ids", 256)})
+    return bpe.decode(tokens, vocabulary).select("doc_id", "n_tokens", "ids_sha256",
+                                                 F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of two to four words in each language whose parts belong together most."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"), most_words=4, least=30, share=80, best=2000)
