@@ -55,7 +55,7 @@ def _suffixes(langs: list[str], texts: list[str], most_words: int) -> pa.RecordB
         return pa.record_batch([pa.array([], pa.string()), pa.array([], pa.int64())], names=["suffix", "times"])
     codes, words = _codes(data[inside], sizes)
     words = pa.concat_arrays([pa.array([b""]), words])
-    piece = np.cumsum(kind == 2)[starts]
+    piece = np.cumsum(kind == 2, dtype=np.int32)[starts]
     lang_names, own_lang = np.unique(langs, return_inverse=True)
     document = np.searchsorted(np.cumsum([len(text) for text in plain]), starts, side="right")
     columns, present = [own_lang[document]], np.ones(len(starts), bool)
@@ -65,14 +65,22 @@ def _suffixes(langs: list[str], texts: list[str], most_words: int) -> pa.RecordB
         if step:
             present = present & (np.concatenate([piece[step:], np.full(min(step, len(piece)), -1)]) == piece)
         columns.append(np.where(present, following, 0))
-    order = np.lexsort(columns[::-1])
-    columns = [column[order] for column in columns]
-    new = np.zeros(len(order), bool)
+    keys, room = [], 1  # few columns sort faster, so each key takes as many as fit
     for column in columns:
-        new |= np.diff(column, prepend=-1) != 0
+        size = int(column.max()) + 1
+        if keys and room * size < 1 << 62:
+            keys[-1], room = keys[-1] * size + column, room * size
+        else:
+            keys.append(column)
+            room = size
+    order = np.lexsort(keys[::-1])
+    new = np.zeros(len(order), bool)
+    for key in keys:
+        new |= np.diff(key[order], prepend=-1) != 0
     first = np.flatnonzero(new)
-    fields = [pa.array(lang_names.tolist(), pa.binary()).take(pa.array(columns[0][first]))]
-    fields += [words.take(pa.array(column[first])) for column in columns[1:]]
+    rows = order[first]
+    fields = [pa.array(lang_names.tolist(), pa.binary()).take(pa.array(columns[0][rows]))]
+    fields += [words.take(pa.array(column[rows])) for column in columns[1:]]
     suffix = pc.binary_join_element_wise(*fields, b" ").cast(pa.string())
     return pa.record_batch([suffix, pa.array(np.diff(first, append=len(order)))], names=["suffix", "times"])
 
@@ -104,7 +112,7 @@ def _count_range(suffixes: pa.Table, least: int) -> pa.RecordBatch:
     """The frequent phrases of a range of suffixes, and those at its edges whatever their count."""
     text, times = suffixes["suffix"].combine_chunks(), suffixes["times"].to_numpy()
     lowest, highest = (pc.index(text, value).as_py() for value in pc.min_max(text).as_py().values())
-    data = np.frombuffer(pc.binary_join(pa.array([text.to_pylist()]), "\n")[0].as_py().encode() + b"\n", np.uint8)
+    data = np.frombuffer(pc.binary_join_element_wise(text, "", "\n").buffers()[2], np.uint8)  # a line for each suffix
     between = (data == 32) | (data == 10)
     ends = np.flatnonzero(between)
     codes, names = _codes(data[~between], np.diff(ends, prepend=-1) - 1)
