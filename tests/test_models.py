@@ -54,7 +54,8 @@ def test_training_ends_when_patience_runs_out_and_keeps_the_round_of_a_full_fit(
     rest = inputs.where("id % 3 <> 0").persist()
     params = BoostParams(rounds=24, patience=2, learning_rate=0.5, max_depth=3, min_data_in_leaf=5)
     stopped = boosting.fit_until_patience(rest, valid, params)
-    full = boosting.block_aucs(boosting.fit(rest, params), valid, 1, 24)
+    model = boosting.fit(rest, params)
+    full = {r: auc for (_, r), auc in boosting.block_aucs(model, {"valid": valid}, 1, 24).items()}
     assert stopped.best_round == best_round(list(full.items()), 2)
     assert len(stopped.curve) == min(24, stopped.best_round + 2)
     assert [auc for _, _, auc in stopped.curve] == [full[r] for r, _, _ in stopped.curve]
@@ -137,6 +138,70 @@ def test_kfold_scores_every_row_once(spark, data_root):
     assert set(metrics) == {-1, 0, 1, 2, 3, 4} and metrics[-1]["train_auc"] is not None
 
 
+@pytest.fixture
+def stopping_fits(monkeypatch):
+    """Lets a number of fits end and stops all others; returns a function that sets the number and lists what was fitted."""
+    fit, left, fitted = training.train_parts, [0], []
+
+    def train_parts(fit_part, valid, params, *args, **kwargs):
+        if not left[0]:
+            raise RuntimeError("stopped for the test")
+        left[0] -= 1
+        fitted.append(params)
+        return fit(fit_part, valid, params, *args, **kwargs)
+
+    def allow(number):
+        left[0] = number
+        fitted.clear()
+        return fitted
+
+    monkeypatch.setattr(training, "train_parts", train_parts)
+    monkeypatch.setattr(training, "SIDE_BY_SIDE", 1)
+    return allow
+
+
+def test_a_stopped_kfold_run_continues(spark, data_root, stopping_fits):
+    data_dir, run_dir = str(data_root / "sf0.001"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    params = BoostParams(rounds=1, patience=20, max_depth=2)
+    stopping_fits(2)
+    with pytest.raises(RuntimeError, match="stopped"):
+        training.kfold(spark, data_dir, run_dir, params, k=3)
+    held = training.sinks.read_table(spark, f"{run_dir}/fold_0/held").collect()
+    fitted = stopping_fits(3)
+    run = training.kfold(spark, data_dir, run_dir, params, k=3)
+    assert len(fitted) == 1 and run.metrics.count() == 4
+    scores = {(r["TransactionID"], r["prediction"]) for r in run.predictions.where("kind = 'oof' and fold = 0").collect()}
+    assert scores == {(r["TransactionID"], r["prediction"]) for r in held}
+    stopping_fits(0)
+    assert training.kfold(spark, data_dir, run_dir, params, k=3).predictions.count() == run.predictions.count()
+
+
+def test_a_stopped_search_continues_with_the_same_draws(spark, data_root, stopping_fits):
+    data_dir, run_dir = str(data_root / "sf0.001"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    base = BoostParams(rounds=1, patience=20)
+    stopping_fits(2)
+    with pytest.raises(RuntimeError, match="stopped"):
+        training.parameter_search(spark, data_dir, run_dir, trials=3, base=base)
+    fitted = stopping_fits(9)
+    trials = training.parameter_search(spark, data_dir, run_dir, trials=4, base=base).orderBy("trial").collect()
+    drawn = training.draw_parameters(4, seed=11)
+    assert [p.learning_rate for p in fitted] == [d["learning_rate"] for d in drawn[2:]]
+    assert [t["learning_rate"] for t in trials] == [d["learning_rate"] for d in drawn]
+    assert trials[-1]["best_so_far"] == max(t["valid_auc"] for t in trials)
+
+
+def test_sampling_study_takes_nested_samples(spark, data_root, stopping_fits):
+    data_dir, run_dir = str(data_root / "sf0.001"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    params = BoostParams(rounds=1, patience=20, max_depth=2)
+    stopping_fits(2)
+    study = training.sampling_study(spark, data_dir, run_dir, fractions=[0.1, 0.5], params=params).collect()
+    ordered = training.sinks.read_table(spark, f"{run_dir}/ordered")
+    positives, negatives = (ordered.where(F.col("isFraud") == label).count() for label in (1, 0))
+    assert [r["sample_rows"] for r in study] == [positives + round(f * negatives) for f in (0.1, 0.5)]
+    small, large = ({r["TransactionID"] for r in training.positions.first_of_order(ordered, f).collect()} for f in (0.1, 0.5))
+    assert small < large
+
+
 def test_conflicting_identities_keep_their_own_scores_and_share_a_submission_row(spark):
     scores = spark.createDataFrame([(1, 0.2), (1, 0.6), (2, 0.5)], "TransactionID long, prediction double")
     template = spark.createDataFrame([(1, 0.5), (2, 0.5), (3, 0.5)], "TransactionID long, isFraud double")

@@ -141,17 +141,39 @@ def best_splits(curve: DataFrame, k: int = 5) -> DataFrame:
                       F.col("idx").alias("train_rows"), "valid_rows")
 
 
+def sample_order(df: DataFrame, seed: int, id_col: str = ID_COL) -> DataFrame:
+    """Append ``sample_rank``, the place of each row in a seeded random order, and ``sample_of``, the number of rows.
+
+    The order goes by a seeded 64-bit hash of the key (ties by key), so the
+    same seed and input give the same ranks under any partitioning, and the
+    hash spreads rows evenly across range partitions.
+    """
+    ranked = with_position(df.withColumn("__h", F.xxhash64(F.lit(int(seed)), F.col(id_col))), ["__h", id_col],
+                           pos_col="sample_rank", n_col="sample_of")
+    return ranked.drop("__h")
+
+
+def first_of_order(ranked: DataFrame, fraction: float) -> DataFrame:
+    """The first round-half-even(fraction * n) rows of a :func:`sample_order`; a larger fraction contains a smaller one.
+
+    Rows without a rank stay.
+    """
+    size = F.bround(F.lit(float(fraction)) * F.col("sample_of").cast("double"), 0)
+    return ranked.where(F.col("sample_rank").isNull() | (F.col("sample_rank") < size)).drop("sample_rank", "sample_of")
+
+
 def sample_exact(df: DataFrame, fraction: float, seed: int, id_col: str = ID_COL) -> DataFrame:
-    """Exactly round-half-even(fraction * n) rows, chosen without replacement.
+    """Exactly round-half-even(fraction * n) rows, chosen without replacement."""
+    return first_of_order(sample_order(df, seed, id_col), fraction)
+
 
-    Rows are ranked by a seeded 64-bit hash of their key (ties by key) and the
-    lowest ranks are kept, so the same seed and input give the same rows under
-    any partitioning.  The hash spreads rows evenly across range partitions.
+def order_negatives(fit: DataFrame, seed: int = 1234, label_col: str = LABEL_COL, id_col: str = ID_COL) -> DataFrame:
+    """All positives, and the negatives in a :func:`sample_order`, from which samples of any size can be taken.
+
+    Rows whose label is neither 0 nor 1 belong to neither class and are dropped.
     """
-    ranked = df.withColumn("__h", F.xxhash64(F.lit(int(seed)), F.col(id_col)))
-    pos = with_position(ranked, ["__h", id_col], pos_col="__pos", n_col="__n")
-    keep = F.col("__pos") < F.bround(F.lit(float(fraction)) * F.col("__n").cast("double"), 0)
-    return pos.where(keep).drop("__h", "__pos", "__n")
+    ordered = sample_order(fit.where(F.col(label_col) == 0), seed, id_col)
+    return fit.where(F.col(label_col) == 1).unionByName(ordered, allowMissingColumns=True)
 
 
 def downsample_negatives(fit: DataFrame, fraction: float = 1.0, seed: int = 1234,
@@ -161,11 +183,9 @@ def downsample_negatives(fit: DataFrame, fraction: float = 1.0, seed: int = 1234
     Rows whose label is neither 0 nor 1 belong to neither class and are dropped.
     Scores of a model fitted on the sample are not recalibrated.
     """
-    positives = fit.where(F.col(label_col) == 1)
-    negatives = fit.where(F.col(label_col) == 0)
     if fraction >= 1.0:
-        return positives.unionByName(negatives)
-    return positives.unionByName(sample_exact(negatives, fraction, seed, id_col))
+        return fit.where(F.col(label_col).isin(0, 1))
+    return first_of_order(order_negatives(fit, seed, label_col, id_col), fraction)
 
 
 def running_totals(df: DataFrame, order: Sequence[str], values: dict[str, str], by: Sequence[str] = (),

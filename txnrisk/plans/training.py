@@ -5,7 +5,8 @@ learning curves (one row per round) and metrics reach the driver.  Models that
 do not depend on each other are fitted side by side, since one fit of moderate
 size leaves most of a cluster idle between its many short jobs.  A holdout run
 stores everything a later scoring job needs: the model, the round to keep, the
-input encoding and the category dictionary.
+input encoding and the category dictionary.  Runs of many fits store each one when
+it ends, so a run that was stopped loses only the fits under way.
 """
 
 from __future__ import annotations
@@ -38,6 +39,7 @@ from txnrisk.sources.tables import submission_template
 
 KEEP = [ID_COL, TIME_COL, LABEL_COL]
 SIDE_BY_SIDE = 4
+ROWS_WORTH_A_TASK = 2000
 CURVE_SCHEMA = "round int, train_auc double, valid_auc double, is_best boolean"
 
 
@@ -63,10 +65,11 @@ def train_parts(fit_part: DataFrame, valid: DataFrame, params: boosting.BoostPar
     """Fit on one table of features with labels, and choose the round on another.
 
     Every round reads the inputs once per tree level, so they are stored in
-    partitions of the size that Spark's adaptive execution advises.
+    partitions of the size that Spark's adaptive execution advises, or in more
+    if that leaves cores idle.
     """
     encoding = fit_encoding(fit_part, categorical=list(categorical))
-    inputs = [materialize(encode_inputs(part, encoding, keep=KEEP).hint("rebalance", ID_COL)).persist()
+    inputs = [_spread(materialize(encode_inputs(part, encoding, keep=KEEP).hint("rebalance", ID_COL))).persist()
               for part in (fit_part, valid)]
     fitted = boosting.fit_until_patience(*inputs, params, max_bins=max_categories(encoding), with_train_auc=with_train_auc)
     for part in inputs:
@@ -74,6 +77,12 @@ def train_parts(fit_part: DataFrame, valid: DataFrame, params: boosting.BoostPar
     return Trained(fitted, encoding)
 
 
+def _spread(stored: DataFrame) -> DataFrame:
+    """A stored table dealt to all cores, unless its partitions would become tiny."""
+    wanted = min(stored.sparkSession.sparkContext.defaultParallelism, stored.count() // ROWS_WORTH_A_TASK)
+    return stored.repartition(wanted, ID_COL) if wanted > stored.rdd.getNumPartitions() else stored
+
+
 def _split_holdout(train: DataFrame, valid_fraction: float):
     parts = positions.holdout_split(train, valid_fraction)
     return parts.where(F.col("part") == "train").drop("part"), parts.where(F.col("part") == "valid").drop("part")
@@ -198,33 +207,56 @@ class KFoldRun:
     submission: DataFrame
 
 
+def _curve(rows: DataFrame) -> list[tuple]:
+    return [tuple(row) for row in rows.orderBy("round").collect()]
+
+
+def _fold(spark: SparkSession, fold_dir: str, fold: int, k: int, folds: DataFrame, test: DataFrame,
+          params: boosting.BoostParams) -> dict[str, DataFrame]:
+    """The stored results of one fold's model; it is fitted unless an earlier call has stored all of them.
+
+    ``curve`` is written last and tells that the rest is there.
+    """
+    if sinks.latest_version(spark, f"{fold_dir}/curve") is None:
+        held = folds.where(F.col("fold") == fold)
+        trained = train_parts(folds.where(F.col("fold") != fold).drop("fold"), held.drop("fold"), params)
+        # a row's in-fold score comes from the last model that trained on it
+        last = {k - 1: F.col("fold") < k - 1, k - 2: F.col("fold") == k - 1}.get(fold, F.lit(False))
+        trained.fitted.model.write().save(f"{fold_dir}/model/{sinks.new_version_name()}")
+        sinks.write_table(trained.encoding.to_frame(spark), f"{fold_dir}/encoding")
+        sinks.write_table(trained.score(held, [*KEEP, "fold"]), f"{fold_dir}/held")
+        sinks.write_table(trained.score(folds.where(last), [LABEL_COL]), f"{fold_dir}/in_fold")
+        sinks.write_table(trained.score(test, ["record", *KEEP[:2]], "score").withColumn("model", F.lit(fold)),
+                          f"{fold_dir}/test")
+        sinks.write_table(spark.createDataFrame(_curve_rows(trained.fitted), CURVE_SCHEMA), f"{fold_dir}/curve")
+    return {name: sinks.read_table(spark, f"{fold_dir}/{name}") for name in ("held", "in_fold", "test", "curve")}
+
+
 def run_kfold(spark: SparkSession, data_dir: str, run_dir: str, params: boosting.BoostParams | None = None,
               k: int = N_FOLDS) -> KFoldRun:
     """k models on contiguous time folds of feature set v0: out-of-fold, in-fold and averaged test scores.
 
+    The folds and each fold's model, scores and curve are stored as soon as
+    they are done, and a later call with the same ``run_dir`` continues from there.
+
     A key with two identity records has two feature rows; each keeps its own
     predictions, and the submission takes their mean.
     """
     params = params or boosting.BoostParams(rounds=5000, patience=200)
-    fs = feature_plans.build_features_v0(spark, data_dir, f"{run_dir}/features")
-    folds = materialize(positions.contiguous_folds(fs.tables["train"], k))
-    test = materialize(fs.tables["test"].withColumn("record", F.monotonically_increasing_id()))
-
-    def fold_model(fold: int):
-        rest, held = folds.where(F.col("fold") != fold), folds.where(F.col("fold") == fold)
-        trained = train_parts(rest.drop("fold"), held.drop("fold"), params)
-        # a row's in-fold score comes from the last model that trained on it
-        last = {k - 1: F.col("fold") < k - 1, k - 2: F.col("fold") == k - 1}.get(fold, F.lit(False))
-        return (trained.fitted, materialize(trained.score(held, [*KEEP, "fold"])),
-                trained.score(folds.where(last), [LABEL_COL]),
-                materialize(trained.score(test, ["record", *KEEP[:2]], "score").withColumn("model", F.lit(fold))))
-
-    fitted, held, in_fold, test_scores = zip(*side_by_side(spark, fold_model, range(k)))
+    if any(sinks.latest_version(spark, f"{run_dir}/{name}") is None for name in ("folds", "test_rows")):
+        tables = feature_plans.build_features_v0(spark, data_dir, f"{run_dir}/features").tables
+        sinks.write_table(positions.contiguous_folds(tables["train"], k), f"{run_dir}/folds")
+        sinks.write_table(tables["test"].withColumn("record", F.monotonically_increasing_id()), f"{run_dir}/test_rows")
+    folds, test = (sinks.read_table(spark, f"{run_dir}/{name}") for name in ("folds", "test_rows"))
+
+    done = side_by_side(spark, lambda fold: _fold(spark, f"{run_dir}/fold_{fold}", fold, k, folds, test, params), range(k))
+    held, in_fold, test_scores = ([fold[name] for fold in done] for name in ("held", "in_fold", "test"))
+    curves = [(f, *row) for f, fold in enumerate(done) for row in _curve(fold["curve"])]
     held_out = reduce(DataFrame.unionByName, held)
     averaged = average_fold_scores(reduce(DataFrame.unionByName, test_scores), id_col="record")
     tested = test.select("record", *KEEP[:2]).join(averaged, "record").drop("record")
     rows = {r["fold"]: r["count"] for r in folds.groupBy("fold").count().collect()}
-    summary = [(f, rows.get(f, 0), fit.best_round, fit.at_best()[1], None) for f, fit in enumerate(fitted)]
+    summary = [(f, rows.get(f, 0), number, valid_auc, None) for f, number, _, valid_auc, best in curves if best]
     summary.append((-1, sum(rows.values()), None, metrics.auc_value(held_out, LABEL_COL, "prediction"),
                     metrics.auc_value(reduce(DataFrame.unionByName, in_fold), LABEL_COL, "prediction")))
     none = F.lit(None).cast("int")
@@ -236,7 +268,6 @@ def run_kfold(spark: SparkSession, data_dir: str, run_dir: str, params: boosting
         sinks.write_table(predictions.where(F.col("kind") == kind).select(TIME_COL, ID_COL, "prediction"),
                           f"{run_dir}/{name}_predictions", fmt="csv")
     write_submission(submission_template(spark, data_dir), tested, run_dir)
-    curves = [(f, *row) for f, fit in enumerate(fitted) for row in _curve_rows(fit)]
     sinks.write_table(spark.createDataFrame(curves, f"fold int, {CURVE_SCHEMA}"), f"{run_dir}/learning_curves")
     write_reports(held_out, f"{run_dir}/reports")
     sinks.write_table(spark.createDataFrame(summary, "fold int, valid_rows long, best_round int, valid_auc double, "
@@ -280,25 +311,37 @@ def draw_parameters(trials: int, seed: int) -> list[dict]:
 
 
 def _holdout_parts(spark: SparkSession, data_dir: str, run_dir: str) -> list[DataFrame]:
-    """Fit and validation part of the stored v1 features, each kept for many fits."""
-    fs = feature_plans.build_features_v1(spark, data_dir, f"{run_dir}/features")
-    return [materialize(part) for part in _split_holdout(fs.tables["train"], HOLDOUT_VALID_FRACTION)]
+    """Fit and validation part of the v1 features, stored once for many fits and later calls."""
+    if any(sinks.latest_version(spark, f"{run_dir}/{name}") is None for name in ("fit_part", "valid_part")):
+        train = feature_plans.build_features_v1(spark, data_dir, f"{run_dir}/features").tables["train"]
+        for name, part in zip(("fit_part", "valid_part"), _split_holdout(train, HOLDOUT_VALID_FRACTION)):
+            sinks.write_table(part, f"{run_dir}/{name}")
+    return [sinks.read_table(spark, f"{run_dir}/{name}") for name in ("fit_part", "valid_part")]
 
 
 def parameter_search(spark: SparkSession, data_dir: str, run_dir: str, trials: int = 500, seed: int = 11,
                      base: boosting.BoostParams | None = None) -> DataFrame:
-    """Seeded random search over six parameters by validation AUC; one row per trial with the running best."""
+    """Seeded random search over six parameters by validation AUC; one row per trial with the running best.
+
+    Each trial is stored under its number when it ends.  A later call with the
+    same ``run_dir`` and ``seed`` takes the stored trials as they are and goes on with the rest,
+    also when it asks for more of them.
+    """
     fit_part, valid = _holdout_parts(spark, data_dir, run_dir)
     drawn = draw_parameters(trials, seed)
 
-    def trial(values: dict) -> float | None:
-        params = replace(base or boosting.BoostParams(), **values)
-        return train_parts(fit_part, valid, params, V1_CATEGORICAL_COLS, with_train_auc=False).fitted.at_best()[1]
+    def trial(number: int) -> float | None:
+        def outcome() -> DataFrame:
+            params = replace(base or boosting.BoostParams(), **drawn[number - 1])
+            fitted = train_parts(fit_part, valid, params, V1_CATEGORICAL_COLS, with_train_auc=False).fitted
+            return spark.createDataFrame([(fitted.best_round, fitted.at_best()[1])], "best_round int, valid_auc double")
+
+        return sinks.once(spark, f"{run_dir}/trial/{seed}-{number}", outcome).first()["valid_auc"]
 
     rows, best = [], None
-    for number, (values, auc) in enumerate(zip(drawn, side_by_side(spark, trial, drawn)), start=1):
+    for number, auc in enumerate(side_by_side(spark, trial, range(1, trials + 1)), start=1):
         best = max((a for a in (best, auc) if a is not None), default=None)
-        rows.append((number, *values.values(), auc, best))
+        rows.append((number, *drawn[number - 1].values(), auc, best))
     trials_df = spark.createDataFrame(rows, "trial int, learning_rate double, max_depth int, num_leaves int, "
                                             "min_data_in_leaf int, feature_fraction double, subsample double, "
                                             "valid_auc double, best_so_far double")
@@ -309,14 +352,24 @@ def parameter_search(spark: SparkSession, data_dir: str, run_dir: str, trials: i
 
 def sampling_study(spark: SparkSession, data_dir: str, run_dir: str, fractions=None,
                    params: boosting.BoostParams | None = None, seed: int = NEGATIVE_SAMPLE_SEED) -> DataFrame:
-    """Validation AUC after down-sampling the fit part's negatives, per fraction."""
+    """Validation AUC after down-sampling the fit part's negatives, per fraction.
+
+    The negatives get one random order, and each fraction takes them from its
+    start, so a sample contains all smaller ones.  Each fraction's result is
+    stored when it ends, and a later call with the same ``run_dir`` goes on with the rest.
+    """
     params = params or boosting.BoostParams(learning_rate=0.05, rounds=1000, patience=100)
     fit_part, valid = _holdout_parts(spark, data_dir, run_dir)
+    ordered = sinks.once(spark, f"{run_dir}/ordered", lambda: positions.order_negatives(fit_part, seed))
 
     def study(fraction: float) -> tuple:
-        sample = materialize(positions.downsample_negatives(fit_part, fraction, seed))
-        fitted = train_parts(sample, valid, params, V1_CATEGORICAL_COLS).fitted
-        return (fraction, sample.count(), *fitted.at_best())
+        def outcome() -> DataFrame:
+            sample = positions.first_of_order(ordered, fraction)
+            fitted = train_parts(sample, valid, params, V1_CATEGORICAL_COLS).fitted
+            return spark.createDataFrame([(fraction, sample.count(), *fitted.at_best())],
+                                         "perc double, sample_rows long, train_auc double, valid_auc double")
+
+        return tuple(sinks.once(spark, f"{run_dir}/fraction/{fraction:.6f}", outcome).first())
 
     rows = side_by_side(spark, study, fractions or [p * 0.05 for p in range(1, 20)])
     out = spark.createDataFrame(rows, "perc double, sample_rows long, train_auc double, valid_auc double")

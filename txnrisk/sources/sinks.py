@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,3 +62,12 @@ def read_table(spark: SparkSession, table_dir: str, fmt: str = "parquet", schema
     if fmt == "csv":
         reader = reader.option("header", True)
     return reader.load(path)
+
+
+def once(spark: SparkSession, table_dir: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The stored table at ``table_dir``, made and written first if no version of it has completed.
+
+    A long job that keeps its steps this way continues after the last completed one.
+    """
+    path = latest_version(spark, table_dir) or write_table(make(), table_dir)
+    return spark.read.parquet(path)
