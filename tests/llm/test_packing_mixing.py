@@ -40,7 +40,6 @@ def test_items_that_never_fit_together(spark):
 def test_pieces_match_the_tokenizer(odd_documents, vocabularies):
     from tokenizers import Tokenizer
     reference = Tokenizer.from_file(os.path.join(vocabularies, "byte_bpe_50k.json"))
-    reference.encode_special_tokens = True
     docs = odd_documents.where("doc_id is not null").dropDuplicates(["doc_id"])
     pieces = packing.token_pieces(docs, os.path.join(vocabularies, "byte_bpe_50k.tiktoken"), capacity=64).collect()
     for doc in docs.select("doc_id", "text").collect():
@@ -51,6 +50,16 @@ def test_pieces_match_the_tokenizer(odd_documents, vocabularies):
         assert [p["piece"] for p in own] == list(range(len(own)))
 
 
+@pytest.mark.parametrize("text", ["start " + " " * 1_500_000 + "word", "a" + "\n" * 1_500_000 + "word", " " * 150_000,
+                                  "x" + " " * 150_000 + "<|endoftext|>", "a <|endoftext|> b"])
+def test_long_runs_and_special_tokens(vocabularies, text):
+    """Texts made up to break a split pattern."""
+    from tokenizers import Tokenizer
+    reference = Tokenizer.from_file(os.path.join(vocabularies, "byte_bpe_50k.json"))
+    known = packing.load_vocabulary(os.path.join(vocabularies, "byte_bpe_50k.tiktoken"))
+    assert packing.token_ids(known, text) == reference.encode(text, add_special_tokens=False).ids
+
+
 def test_empty_table(odd_documents, vocabularies):
     pieces = packing.token_pieces(odd_documents.limit(0), os.path.join(vocabularies, "byte_bpe_50k.tiktoken"))
     assert packing.pack(pieces).count() == 0

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.llm.packing import load_vocabulary
+from txnrisk.llm.packing import load_vocabulary, token_ids
 from txnrisk.session import materialize
 
 SYMBOLS = "#*$%&|<>"
@@ -25,6 +25,8 @@ WINDOW = 128
 MEASURES = ("chars_per_token", "fragment_share", "token_entropy")
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+BROADCAST_LANGUAGES = 10_000
+
 
 def word_counts(text: str, run: int = 5) -> tuple[int, int, int, int, int]:
     """Words, their code points, symbols, repeated lines, and words in runs of five that come twice or more.
@@ -89,11 +91,11 @@ def measure(docs: DataFrame, vocabulary: str) -> DataFrame:
     """
 
     def measured(batches):
-        encode, fragments = load_vocabulary(vocabulary).encode_ordinary, _fragments(vocabulary)
+        known, fragments = load_vocabulary(vocabulary), _fragments(vocabulary)
         for batch in batches:
             texts = [text or "" for text in batch.column("text").to_pylist()]
             counts = np.array([word_counts(text) for text in texts], np.int64).reshape(-1, len(_COUNTS))
-            ids = [np.array(encode(text), np.int64) for text in texts]
+            ids = [np.array(token_ids(known, text, special=False), np.int64) for text in texts]
             values = [token_measures(own, len(text), fragments) for own, text in zip(ids, texts)]
             columns = [batch.column("doc_id"), batch.column("lang"), *map(pa.array, counts.T),
                        pa.array(list(map(len, ids)), pa.int64()),
@@ -111,11 +113,12 @@ def base_failed() -> Column:
     return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
 
 
-def bands(measured: DataFrame, min_documents: int = 50) -> DataFrame:
+def bands(measured: DataFrame, prior_documents: int = 50) -> DataFrame:
     """``lang`` and the quartiles of each measure, as an array of two.
 
-    A language with fewer than ``min_documents`` usable documents, or none
-    named, takes the quartiles of all languages together.
+    The quartiles of a language are drawn towards those of all languages
+    together, which weigh as much as ``prior_documents`` of its own usable
+    documents.  Documents without a language take the common ones.
     """
     usable = measured.where(~base_failed())
 
@@ -126,8 +129,13 @@ def bands(measured: DataFrame, min_documents: int = 50) -> DataFrame:
     whole = quartiles(usable).select(*[F.col(m).alias(f"all_{m}") for m in MEASURES])
     own = quartiles(usable.where("lang is not null").groupBy("lang")).withColumnRenamed("lang", "named")
     both = measured.select("lang").distinct().join(own, F.col("lang") == F.col("named"), "left").join(F.broadcast(whole))
-    enough = F.col("n") >= min_documents
-    return both.select("lang", *[F.when(enough, F.col(m)).otherwise(F.col(f"all_{m}")).alias(f"usual_{m}") for m in MEASURES])
+    own_share = F.coalesce(F.col("n") / (F.col("n") + prior_documents), F.lit(0.0))
+
+    def usual(measure):
+        return F.array(*[F.coalesce(F.col(measure)[i] * own_share, F.lit(0.0)) + F.col(f"all_{measure}")[i] * (1 - own_share)
+                         for i in range(2)])
+
+    return both.select("lang", *[usual(m).alias(f"usual_{m}") for m in MEASURES])
 
 
 def judge(docs: DataFrame, vocabulary: str, width: float = 4.0) -> DataFrame:
@@ -136,10 +144,14 @@ def judge(docs: DataFrame, vocabulary: str, width: float = 4.0) -> DataFrame:
     ``kept`` is false if the word rules fail or a measure lies outside the
     band of the document's language.  A band reaches beyond the quartiles by
     ``width`` times their distance, and further for texts of few tokens, whose
-    measures vary more.  Repeated rows are judged alike.
+    measures vary more.  Repeated rows are judged alike.  The bands are broadcast
+    if there are at most ``BROADCAST_LANGUAGES``, so that the documents of a
+    common language need not meet.
     """
     measured = materialize(measure(docs, vocabulary))
-    usual = bands(measured).withColumnRenamed("lang", "named")
+    usual = materialize(bands(measured).withColumnRenamed("lang", "named"))
+    if usual.count() <= BROADCAST_LANGUAGES:
+        usual = F.broadcast(usual)
     normal = F.lit(True)
     for m in MEASURES:
         low, high = F.col(f"usual_{m}")[0], F.col(f"usual_{m}")[1]

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -27,29 +28,55 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 ITEMS_PER_TASK = 200_000
 
 
+END_OF_TEXT = "<|endoftext|>"
+# White space as the split pattern means it; longer runs than this overflow the pattern's stack.
+_LONG_RUN = 100_000
+_BLANKS = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{%d,}" % _LONG_RUN)
+
+
 @lru_cache
 def load_vocabulary(path: str) -> tiktoken.Encoding:
-    """A byte-level vocabulary from its rank file; special tokens in a text are ordinary text."""
+    """A byte-level vocabulary from its rank file, with the end-of-text token after its ranks."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks,
+                             special_tokens={END_OF_TEXT: len(ranks)})
+
+
+def token_ids(vocabulary: tiktoken.Encoding, text: str, special: bool = True) -> list[int]:
+    """The token ids of a text of any length; unless ``special``, the end-of-text string is ordinary text."""
+
+    def encode(part: str) -> list[int]:
+        return vocabulary.encode(part, allowed_special="all") if special else vocabulary.encode_ordinary(part)
+
+    if len(text) < _LONG_RUN:
+        return encode(text)
+    ids, at = [], 0
+    for run in _BLANKS.finditer(text):
+        # the last blank of a run belongs to what follows, if that is a word
+        word = run.end() < len(text) and not (special and text.startswith(END_OF_TEXT, run.end()))
+        end = run.end() - word
+        ids += encode(text[at:run.start()]) + vocabulary._encode_single_piece(text[run.start():end])
+        at = end
+    return ids + encode(text[at:])
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` (little-endian unsigned 32 bit) of each piece.
 
     A document is its token ids and ``end_id``; a null text counts as empty.
+    Rows that repeat are cut alike, and other columns are ignored.
     One longer than ``capacity`` is cut into full pieces, before which a
     shorter piece takes the rest.  ``vocabulary`` is the path of a rank file
     that every executor can read.
     """
 
     def cut(batches):
-        encode = load_vocabulary(vocabulary).encode_ordinary
+        known = load_vocabulary(vocabulary)
         for batch in batches:
             rows = []
             for at, text in enumerate(batch.column("text").to_pylist()):
-                ids = np.array(encode(text or "") + [end_id], "<u4")
+                ids = np.array(token_ids(known, text or "") + [end_id], "<u4")
                 ends = range(len(ids) % capacity or capacity, len(ids) + 1, capacity)
                 for piece, (start, end) in enumerate(zip((0, *ends), ends)):
                     rows.append((at, piece, start, end - start, ids[start:end].tobytes()))
