@@ -22,7 +22,7 @@ from txnrisk.session import materialize
 
 _BREAKS = ".,;:!?\n\x0b\x0c\r"
 _BLANKS = " \t"
-_AT_ONCE = 8_000_000  # bytes of text whose suffixes are put together before they travel
+_AT_ONCE = 3_000_000  # bytes of text whose suffixes are put together before they travel
 _KIND = np.zeros(256, np.uint8)  # 0 in a word, 1 between words, 2 between pieces of text
 _KIND[[ord(c) for c in _BLANKS]] = 1
 _KIND[[ord(c) for c in _BREAKS]] = 2
@@ -136,13 +136,14 @@ def _count_range(suffixes: pa.Table, least: int) -> pa.RecordBatch:
                             pa.array([count for *_, count in found], pa.int64())], names=["lang", "phrase", "words", "count"])
 
 
-def count_phrases(docs: DataFrame, most_words: int = 4, least: int = 30, per_task: int = 10_000_000) -> DataFrame:
+def count_phrases(docs: DataFrame, most_words: int = 4, least: int = 30, per_task: int = 4_000_000) -> DataFrame:
     """``lang``, ``phrase``, ``words`` and ``count`` of all phrases that stand at least ``least`` times in a language.
 
     Phrases do not reach over punctuation or line ends, and A to Z count as
     a to z.  The empty phrase has the number of all words.  A null text is
     empty, a null language is ``und``.  Rows that repeat count each time.  A
-    task holds the suffixes of about ``per_task`` characters.
+    task holds the suffixes of about ``per_task`` characters, some 100 bytes for
+    each; larger executors can take more, which makes fewer tasks.
     """
     # in this form a language holds no blank and is never empty, so it can lead the words of a suffix
     docs = docs.select(F.concat(F.lit("."), F.url_encode(F.coalesce("lang", F.lit("und")))).alias("lang"),
