@@ -58,3 +58,43 @@ def test_versions_newest_completed_wins(spark):
     sinks.write_table(spark.createDataFrame([(1,)], "x int"), table)
     sinks.write_table(spark.createDataFrame([(2,)], "x int"), table)
     assert [r["x"] for r in sinks.read_table(spark, table).collect()] == [2]
+
+
+@pytest.fixture
+def altered(spark, data_root):
+    """A function that copies the smallest raw tables with some of them changed."""
+
+    def copy(**changes):
+        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        for name in ("train_transaction", "test_transaction", "train_identity", "test_identity", "sample_submission"):
+            df = spark.read.parquet(str(data_root / "sf0.001" / f"{name}.parquet"))
+            changes.get(name, lambda table: table)(df).write.parquet(f"{folder}/{name}.parquet")
+        return folder
+
+    return copy
+
+
+def test_fingerprint_tells_nan_from_null(spark, altered):
+    from txnrisk.queries.tables import table_fingerprint
+
+    def first_score(value):
+        changed = F.when(F.col("TransactionID") == first, F.lit(value).cast("double")).otherwise(F.col("isFraud"))
+        return altered(sample_submission=lambda df: df.withColumn("isFraud", changed))
+
+    first = spark.read.parquet(f"{altered()}/sample_submission.parquet").agg(F.min("TransactionID")).first()[0]
+    prints = [{r["table_name"]: r["fingerprint"] for r in table_fingerprint(spark, first_score(v)).collect()}
+              for v in (None, float("nan"))]
+    assert {name for name in prints[0] if prints[0][name] != prints[1][name]} == {"sample_submission"}
+
+
+def test_a_column_of_one_split_or_of_both_tables_passes(spark, altered):
+    from txnrisk.plans.features import joined_split
+    from txnrisk.sources import ingest
+
+    def more(df):
+        return df.withColumn("channel", F.lit("web"))
+
+    folder, out = altered(train_transaction=more, train_identity=more), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    assert ingest.ingest_transactions(spark, folder, out).where("rows_written > 0").count() == 2
+    assert ingest.ingest_identity(spark, folder, out).where("rows_written > 0").count() == 2
+    assert {"channel", "identity_channel"} <= set(joined_split(spark, folder, "train").columns)

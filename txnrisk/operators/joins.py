@@ -21,11 +21,12 @@ def enrich(transactions: DataFrame, identity: DataFrame, on: str = ID_COL,
 
     A transaction without a record keeps one row with NULL identity columns; a
     key with k records gives k rows; records without a transaction vanish.
-    ``flag_col`` adds a boolean telling whether a record matched.
+    ``flag_col`` adds a boolean telling whether a record matched.  An identity
+    column whose name a transaction column has gets the prefix ``identity_``.
     """
-    right = identity
+    right = identity.withColumnsRenamed({c: f"identity_{c}" for c in identity.columns if c != on and c in transactions.columns})
     if flag_col:
-        right = identity.withColumn(flag_col, F.lit(True))
+        right = right.withColumn(flag_col, F.lit(True))
     out = transactions.join(right, on=on, how="left")
     if flag_col:
         out = out.withColumn(flag_col, F.coalesce(F.col(flag_col), F.lit(False)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.columns import BASE_NUMERIC_COLS, ID_COL, QUARTILE_COLS, RAW_CATEGORICAL_COLS, TIME_COL
 from txnrisk.operators import profile, quality, sketches
-from txnrisk.sources.tables import RAW_TABLES, SPLITS, identity, read_raw, transactions
+from txnrisk.sources.tables import RAW_TABLES, SPLITS, identity, read_raw, stored_table, transactions
 
 
 def _union(frames) -> DataFrame:
@@ -28,7 +28,7 @@ def column_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order-insensitive content fingerprint and row count of every raw table."""
-    return _union(quality.table_fingerprint(read_raw(spark, data_dir, t), t) for t in RAW_TABLES)
+    return _union(quality.table_fingerprint(stored_table(spark, data_dir, t), t) for t in RAW_TABLES)
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

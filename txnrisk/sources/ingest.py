@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.columns import ID_COL, LABEL_COL, TIME_COL
+from txnrisk.operators.basic import union_rows
 from txnrisk.operators.quality import identity_coverage
 from txnrisk.sources.sinks import write_table
 from txnrisk.sources.tables import SPLITS, read_raw
@@ -37,7 +38,7 @@ def ingest_transactions(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
             raw = raw.withColumn(LABEL_COL, F.lit(None).cast("int"))
         frames.append(raw.select(F.lit(split).alias("split"), "*",
                                  transaction_problems(raw, split == "train").alias("__bad")))
-    rows = reduce(DataFrame.unionByName, frames)
+    rows = reduce(union_rows, frames)  # a column that only one split has is null in the other
     write_table(rows.where("__bad").drop("__bad"), f"{out_dir}/quarantine", partition_by="split")
     valid = rows.where(~F.col("__bad")).drop("__bad")
     clean_path = write_table(valid.dropDuplicates(["split", ID_COL]), f"{out_dir}/transactions", partition_by="split")
@@ -68,7 +69,7 @@ def ingest_identity(spark: SparkSession, data_dir: str, out_dir: str) -> DataFra
     for split in SPLITS:
         raw = read_raw(spark, data_dir, f"{split}_identity")
         frames.append(raw.select(F.lit(split).alias("split"), "*"))
-    rows = reduce(DataFrame.unionByName, frames)
+    rows = reduce(union_rows, frames)  # a column that only one split has is null in the other
     write_table(rows.where(F.col(ID_COL).isNull()), f"{out_dir}/identity_quarantine", partition_by="split")
     keyed = rows.where(F.col(ID_COL).isNotNull())
     clean_path = write_table(keyed.distinct(), f"{out_dir}/identity", partition_by="split")

@@ -102,6 +102,11 @@ def read_raw(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet"
     return with_declared_types(df, name)
 
 
+def stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One raw table exactly as stored, with its NaN values."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 def transactions(spark: SparkSession, data_dir: str, split: str, *cols: str) -> DataFrame:
     """Distinct transactions of one split, optionally only the key and the given columns.
 
