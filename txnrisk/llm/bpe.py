@@ -18,15 +18,16 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import pre_tokenizers
 
+from txnrisk.llm.text import in_groups
+
 _POSITIONS = (1 << 32) - 1
 _NO_PAIR = 1 << 62
 _REMEMBERED = 1 << 22  # characters of the words that are looked up; beyond that, they are learned anew
-_AT_ONCE = 1 << 20  # characters of texts encoded together
+_AT_ONCE = 1 << 20  # bytes of texts encoded together
 _LONG = 60  # bytes of a word that is played out by itself
 _NO_TOKEN = (1 << 31) - 1
 # A blank between two other characters always starts a word, so texts can be cut there.
@@ -209,15 +210,6 @@ def load(path: str) -> BytePairs:
     return BytePairs(path)
 
 
-def _in_groups(batch: pa.RecordBatch, column: str):
-    """Slices of a batch whose values hold few characters together, unless a single one is longer."""
-    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy()
-    group = np.cumsum(sizes) // _AT_ONCE
-    starts = np.flatnonzero(np.diff(group, prepend=-1)).tolist()
-    for start, end in zip(starts, [*starts[1:], len(sizes)]):
-        yield batch.slice(start, end - start)
-
-
 def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
     """``doc_id`` and ``ids`` (little-endian unsigned 32-bit integers) of each row of ``docs``.
 
@@ -228,7 +220,7 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     def encoded(batches):
         known = load(vocabulary)
-        for group in (group for batch in batches for group in _in_groups(batch, "text")):
+        for group in (group for batch in batches for group in in_groups(batch, "text", _AT_ONCE)):
             ids = known.encode([text or "" for text in group.column("text").to_pylist()])
             yield pa.record_batch([group.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
@@ -242,7 +234,7 @@ def decode(tokens: DataFrame, vocabulary: str) -> DataFrame:
 
     def decoded(batches):
         known = load(vocabulary)
-        for group in (group for batch in batches for group in _in_groups(batch, "ids")):
+        for group in (group for batch in batches for group in in_groups(batch, "ids", _AT_ONCE)):
             texts = [known.decode(ids or b"") for ids in group.column("ids").to_pylist()]
             yield group.select(others).append_column("text", pa.array(texts, pa.string()))
 

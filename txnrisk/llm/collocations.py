@@ -18,11 +18,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnrisk.llm.text import in_groups
 from txnrisk.session import materialize
 
 _BREAKS = ".,;:!?\n\x0b\x0c\r"
 _BLANKS = " \t"
-_AT_ONCE = 3_000_000  # bytes of text whose suffixes are put together before they travel
+_AT_ONCE = 2_000_000  # bytes of text whose suffixes are put together before they travel
 _KIND = np.zeros(256, np.uint8)  # 0 in a word, 1 between words, 2 between pieces of text
 _KIND[[ord(c) for c in _BLANKS]] = 1
 _KIND[[ord(c) for c in _BREAKS]] = 2
@@ -150,17 +151,8 @@ def count_phrases(docs: DataFrame, most_words: int = 4, least: int = 30, per_tas
                        F.coalesce("text", F.lit("")).alias("text"))
 
     def suffixes(batches):
-        langs, texts, size = [], [], 0
-        for batch in batches:
-            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
-                langs.append(lang)
-                texts.append(text)
-                size += len(text)
-                if size >= _AT_ONCE:
-                    yield _suffixes(langs, texts, most_words)
-                    langs, texts, size = [], [], 0
-        if texts:
-            yield _suffixes(langs, texts, most_words)
+        for group in (group for batch in batches for group in in_groups(batch, "text", _AT_ONCE)):
+            yield _suffixes(group.column("lang").to_pylist(), group.column("text").to_pylist(), most_words)
 
     def counted(batches):
         batches = [batch for batch in batches if batch.num_rows]

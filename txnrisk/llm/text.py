@@ -1,7 +1,10 @@
-"""Text expressions shared by the operators that stay in Spark's own functions."""
+"""Text expressions and helpers that the operators share."""
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,3 +34,12 @@ def lower_ascii(text: Column) -> Column:
 def span_list(spans: Column) -> Column:
     """Spans as text: ``kind:start:end``, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def in_groups(batch: pa.RecordBatch, column: str, size: int):
+    """Slices of a batch whose values have about ``size`` bytes together, unless a single one is longer."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy().astype(np.int64)
+    group = np.cumsum(sizes) // size
+    starts = np.flatnonzero(np.diff(group, prepend=-1)).tolist()
+    for start, end in zip(starts, [*starts[1:], len(sizes)]):
+        yield batch.slice(start, end - start)
