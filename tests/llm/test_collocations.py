@@ -34,10 +34,12 @@ def expected(rows, least, share, best):
                   for rank, (score, a, phrase, left, right) in enumerate(sorted(own)[:best], start=1))
 
 
-@pytest.mark.parametrize("per_task", [300, 10_000_000])  # narrow ranges cut through most phrases
-def test_phrases(documents, odd_documents, monkeypatch, per_task):
+# narrow ranges and small blocks cut through most phrases
+@pytest.mark.parametrize("per_task, block_size", [(300, 10_000_000), (10_000_000, 200), (10_000_000, 10_000_000)])
+def test_phrases(documents, odd_documents, monkeypatch, per_task, block_size):
     count = collocations.count_phrases
-    monkeypatch.setattr(collocations, "count_phrases", lambda *args: count(*args, per_task=per_task))
+    monkeypatch.setattr(collocations, "count_phrases",
+                        lambda *args: count(*args, per_task=per_task, block_size=block_size))
     rng = random.Random(6)
     words = ["the", "The", "of", "new", "york", "city", "é", "É", "字", "a-b", "a!b", "a\x01b", "$", "\x1c", "\xa0x"]
     blanks = [" ", " ", " ", "  ", "\t", "\n", ". ", ","]

@@ -3,11 +3,12 @@
 Every word starts a suffix: itself and the words after it, up to the longest
 phrase.  Suffixes that repeat within some texts travel once, with their number.
 They are routed by their leading words to ranges, so that equal phrases meet
-and a frequent word spreads over as many ranges as it needs.  In each range a
-multikey quicksort splits pointers to the suffixes in three at one word after
-the other.  The suffixes equal to the pivot are the occurrences of a phrase,
-and a part too small to hold a frequent one is abandoned at once.  Only a
-phrase at the edge of a range can go on in the next one; such counts are added up.
+and a frequent word spreads over as many ranges as it needs.  A task takes its
+range in blocks of neighbours, whose size does not depend on that of the range.
+In each block a multikey quicksort splits pointers to the suffixes in three at
+one word after the other.  The suffixes equal to the pivot are the occurrences
+of a phrase, and a part too small to hold a frequent one is abandoned at once.
+Only a phrase at the edge of a block can go on in the next one; such counts are added up.
 """
 
 from __future__ import annotations
@@ -109,8 +110,21 @@ def frequent_prefixes(columns: list[np.ndarray], times: np.ndarray, least: int)
     return found
 
 
-def _count_range(suffixes: pa.Table, least: int) -> pa.RecordBatch:
-    """The frequent phrases of a range of suffixes, and those at its edges whatever their count."""
+def _blocks(batches, size: int):
+    """Neighbouring suffixes as tables of about ``size`` bytes."""
+    block, held = [], 0
+    for part in (part for batch in batches for part in in_groups(batch, "suffix", size)):
+        block.append(part)
+        held += part.nbytes
+        if held >= size:
+            yield pa.Table.from_batches(block)
+            block, held = [], 0
+    if block:
+        yield pa.Table.from_batches(block)
+
+
+def _count_block(suffixes: pa.Table, least: int) -> pa.RecordBatch:
+    """The frequent phrases of a block of suffixes, and those at its edges whatever their count."""
     text, times = suffixes["suffix"].combine_chunks(), suffixes["times"].to_numpy()
     lowest, highest = (pc.index(text, value).as_py() for value in pc.min_max(text).as_py().values())
     data = np.frombuffer(pc.binary_join_element_wise(text, "", "\n").buffers()[2], np.uint8)  # a line for each suffix
@@ -137,14 +151,15 @@ def _count_range(suffixes: pa.Table, least: int) -> pa.RecordBatch:
                             pa.array([count for *_, count in found], pa.int64())], names=["lang", "phrase", "words", "count"])
 
 
-def count_phrases(docs: DataFrame, most_words: int = 4, least: int = 30, per_task: int = 4_000_000) -> DataFrame:
+def count_phrases(docs: DataFrame, most_words: int = 4, least: int = 30, per_task: int = 16_000_000,
+                  block_size: int = 8_000_000) -> DataFrame:
     """``lang``, ``phrase``, ``words`` and ``count`` of all phrases that stand at least ``least`` times in a language.
 
     Phrases do not reach over punctuation or line ends, and A to Z count as
     a to z.  The empty phrase has the number of all words.  A null text is
     empty, a null language is ``und``.  Rows that repeat count each time.  A
-    task holds the suffixes of about ``per_task`` characters, some 100 bytes for
-    each; larger executors can take more, which makes fewer tasks.
+    task sorts the suffixes of about ``per_task`` characters, for which Spark
+    uses disk where memory is short, and counts ``block_size`` bytes of them at a time.
     """
     # in this form a language holds no blank and is never empty, so it can lead the words of a suffix
     docs = docs.select(F.concat(F.lit("."), F.url_encode(F.coalesce("lang", F.lit("und")))).alias("lang"),
@@ -155,13 +170,12 @@ def count_phrases(docs: DataFrame, most_words: int = 4, least: int = 30, per_tas
             yield _suffixes(group.column("lang").to_pylist(), group.column("text").to_pylist(), most_words)
 
     def counted(batches):
-        batches = [batch for batch in batches if batch.num_rows]
-        if batches:
-            yield _count_range(pa.Table.from_batches(batches), least)
+        for block in _blocks(batches, block_size):
+            yield _count_block(block, least)
 
     characters = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     ranges = docs.mapInArrow(suffixes, "suffix string, times long").repartitionByRange(1 + characters // per_task, "suffix")
-    counts = ranges.mapInArrow(counted, "lang string, phrase string, words int, count long")
+    counts = ranges.sortWithinPartitions("suffix").mapInArrow(counted, "lang string, phrase string, words int, count long")
     return (counts.groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
             .withColumn("lang", F.url_decode(F.expr("substring(lang, 2)"))))
 
