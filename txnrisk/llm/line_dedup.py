@@ -4,7 +4,8 @@ Line hashes are range-partitioned together with their document, so a line that
 a third of all documents share is spread over many tasks.  Every range reduces
 its sorted run to one row per line and document, then to one count per line;
 only the counts meet again.  The reduced rows are stored, since both the counts and
-the lines to drop come from them.  The result is a sparse keep bitmap per document:
+the lines to drop come from them.  The few lines that very many documents hold are
+broadcast to them, so that no task gets all documents of a line.  The result is a sparse keep bitmap per document:
 no text moves until a caller applies the bitmaps.
 """
 
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.llm.text import BLANKS, lower_ascii, text_of
+from txnrisk.llm.text import BLANKS, join_uneven, lower_ascii, text_of
 from txnrisk.session import materialize
 
 
@@ -43,9 +44,9 @@ def keep_bitmaps(docs: DataFrame, min_length: int = 20, min_documents: int = 3)
                      "doc_id", "position"))
     held = materialize(keyed.repartitionByRange("hash", "hash2", "doc_id")
                        .groupBy("hash", "hash2", "doc_id").agg(F.collect_set("position").alias("positions")))
-    shared = (held.groupBy("hash", "hash2").agg(F.count(F.lit(1)).alias("documents"), F.max("doc_id").alias("keeper"))
-              .where(F.col("documents") >= min_documents).drop("documents"))
-    lost = (held.join(shared, ["hash", "hash2"]).where(F.col("doc_id") < F.col("keeper"))
+    shared = materialize(held.groupBy("hash", "hash2").agg(F.count(F.lit(1)).alias("documents"), F.max("doc_id").alias("keeper"))
+                         .where(F.col("documents") >= min_documents))
+    lost = (join_uneven(held, shared, ["hash", "hash2"], "documents", held.count()).where(F.col("doc_id") < F.col("keeper"))
             .select("doc_id", F.explode("positions").alias("position")))
     words = (lost.repartition("doc_id")
              .groupBy("doc_id", F.shiftright("position", 6).alias("word"))

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.llm.components import connected_components
+from txnrisk.llm.text import join_uneven
 from txnrisk.session import materialize
 
 VALUES_PER_BUCKET = 1 << 21
@@ -164,11 +165,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     """
     prints = materialize(fingerprints(docs, shingle))
     distinct = materialize(prints.where(F.col("doc_id").isNotNull())
-                           .groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("node")))
+                           .groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("node"), F.count(F.lit(1)).alias("documents")))
     found = connected_components(links(distinct, distance))
     component = (distinct.join(found, "node", "left")
-                 .select("fingerprint", F.coalesce("component", "node").alias("component_id")))
-    return prints.join(component, "fingerprint", "left").select(
+                 .select("fingerprint", "documents", F.coalesce("component", "node").alias("component_id")))
+    return join_uneven(prints, component, ["fingerprint"], "documents", prints.count(), "left").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
         F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"))
 

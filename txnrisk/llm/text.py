@@ -43,3 +43,17 @@ def in_groups(batch: pa.RecordBatch, column: str, size: int):
     starts = np.flatnonzero(np.diff(group, prepend=-1)).tolist()
     for start, end in zip(starts, [*starts[1:], len(sizes)]):
         yield batch.slice(start, end - start)
+
+
+def join_uneven(rows: DataFrame, keys: DataFrame, on: list[str], times: str, total: int, how: str = "inner",
+                most: int = 100_000) -> DataFrame:
+    """Join ``rows`` to ``keys``, which has each key once, where single keys may hold a large share of the rows.
+
+    ``times`` is the column of ``keys`` that says how many of the ``total`` rows have the
+    key.  Those with more than one in ``most`` are fewer than ``most``, so they are
+    broadcast and their rows stay where they are.  Only the others meet by key.
+    """
+    frequent = F.col(times) * most > total
+    often = F.broadcast(keys.where(frequent))
+    rest = rows.join(often.select(*on), on, "left_anti").join(keys.where(~frequent), on, how)
+    return rows.join(often, on).unionByName(rest).drop(times)
