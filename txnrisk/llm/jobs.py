@@ -89,16 +89,21 @@ def tokeniser_fit(spark: SparkSession, data_dir: str, vocabulary: str | None = N
 
 
 def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credentials in each document: counts by rule, a digest of what the rules find, and all spans."""
+    """Credentials in each document: counts by rule, a digest of what the rules find, and all spans.
+
+    ``network_used`` is false where the documents held too few examples to train the network.
+    """
     docs = read_table(spark, data_dir, "documents")
-    found = secret_scan.find_secrets(docs, secret_scan.fit(docs))
+    model = secret_scan.fit(docs)
+    found = secret_scan.find_secrets(docs, model)
 
     def of(kind):
         return F.filter("spans", lambda s: s["kind"] == kind)
 
     by_rule = F.filter("spans", lambda s: s["kind"] != secret_scan.LEARNED)
     return found.select("doc_id", *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.RULES],
-                        F.sha2(span_list(by_rule), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"))
+                        F.sha2(span_list(by_rule), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"),
+                        F.lit(model is not None).alias("network_used"))
 
 
 def token_round_trip(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
