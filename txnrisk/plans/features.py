@@ -117,10 +117,12 @@ def v1_frames(spark: SparkSession, data_dir: str, dictionary: DataFrame | None =
     """Feature set v1 frames for train and test, plus the dictionary (fitted on train unless given).
 
     A given dictionary is taken as stored (read from files); a fitted one is
-    checkpointed once and shared by both splits.
+    checkpointed once and shared by both splits, and so are the rows of train,
+    which are de-duplicated once for the dictionary and the encoding.
     """
     frames = v1_base(spark, data_dir)
     if dictionary is None:
+        frames["train"] = materialize(frames["train"])
         dictionary = materialize(ordinal_fit(frames["train"], V1_CATEGORICAL_COLS))
     encoded = {s: ordinal_encode(df, dictionary, V1_CATEGORICAL_COLS, stored=True) for s, df in frames.items()}
     return encoded, dictionary
@@ -137,11 +139,10 @@ def build_features_v1(spark: SparkSession, data_dir: str, out_dir: str | None =
         encoded, dictionary = v1_frames(spark, data_dir)
         return FeatureSet(tables={s: df.select(*V1_OUTPUT_COLS) for s, df in encoded.items()},
                           dictionary=dictionary)
-    frames = v1_base(spark, data_dir)
+    encoded, dictionary = v1_frames(spark, data_dir)
     fs = FeatureSet(tables={})
-    fs.dictionary_path = write_table(ordinal_fit(frames["train"], V1_CATEGORICAL_COLS), f"{out_dir}/v1_dictionary")
+    fs.dictionary_path = write_table(dictionary, f"{out_dir}/v1_dictionary")
     fs.dictionary = spark.read.parquet(fs.dictionary_path)
-    encoded, _ = v1_frames(spark, data_dir, fs.dictionary)
     for s, df in encoded.items():
         fs.paths[s], fs.fingerprints[s] = _write_with_fingerprint(df.select(*V1_OUTPUT_COLS), out_dir,
                                                                   f"{s}_features_v1")
