@@ -7,11 +7,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.columns import (ID_COL, TIME_COL, V0_COUNT_KEYS, V0_RATIO_KEYS, V0_RATIO_VALUES, V1_CATEGORICAL_COLS,
-                             V1_DOMAIN_COLS)
-from txnrisk.operators import groups
+from txnrisk.columns import (ID_COL, LABEL_COL, TIME_COL, V0_COUNT_KEYS, V0_RATIO_KEYS, V0_RATIO_VALUES,
+                             V1_CATEGORICAL_COLS, V1_DOMAIN_COLS)
+from txnrisk.operators import groups, redundancy, rings
 from txnrisk.operators.drift import population_stability
 from txnrisk.operators.encoding import expand_domains, ordinal_encode, ordinal_fit, unseen_values
+from txnrisk.operators.history import label_history
 from txnrisk.operators.joins import enrich
 from txnrisk.operators.profile import profile_columns, screen_columns
 from txnrisk.operators.velocity import recent_activity
@@ -19,6 +20,8 @@ from txnrisk.plans import features as plans
 from txnrisk.session import job_dir, materialize
 from txnrisk.sources.tables import SPLITS, identity, transactions
 
+LABEL_DELAY = 30 * 86400  # seconds until a transaction is known to be fraud or not
+
 
 def _union(frames) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -134,3 +137,24 @@ def card_velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each column of the joined tables shifts between train and test."""
     return population_stability(*(plans.joined_split(spark, data_dir, s) for s in SPLITS))
+
+
+def fraud_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past fraud rate of each transaction's card and payer mail domain, from labels known by then, per split."""
+    labelled = transactions(spark, data_dir, "train", TIME_COL, "card1", "P_emaildomain", LABEL_COL)
+    rows = _union(transactions(spark, data_dir, s, TIME_COL, "card1", "P_emaildomain").select(F.lit(s).alias("split"), "*")
+                  for s in SPLITS)
+    for key in ("card1", "P_emaildomain"):
+        rows = label_history(rows, labelled, key, LABEL_DELAY)
+    return rows.drop(TIME_COL, "card1", "P_emaildomain")
+
+
+def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards connected by frauds from the same device and billing region, with the size and losses of their ring."""
+    return rings.fraud_rings(transactions(spark, data_dir, "train", "card1", "addr1", "TransactionAmt", LABEL_COL),
+                             identity(spark, data_dir, "train"))
+
+
+def redundant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numeric columns of the joined train table that another column makes unnecessary."""
+    return redundancy.redundant_columns(materialize(plans.joined_split(spark, data_dir, "train")))
