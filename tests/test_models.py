@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.model import boosting
 from txnrisk.model.boosting import BoostParams, best_round
+from txnrisk.operators import metrics
 from txnrisk.plans import training
 from txnrisk.plans.features import build_features_v0
 from txnrisk.queries import models
@@ -216,3 +217,24 @@ def test_calibration_lists_every_decile(spark):
     found = {r["decile"]: (r["transactions"], r["frauds"], r["observed_rate"]) for r in table.collect()}
     assert len(found) == 10 and sum(v[0] for v in found.values()) == 7 and found[1] == (1, 0, 0.0)
     assert found[4] == (0, 0, None) or found[4][0] == 1
+
+
+def test_auc_of_each_element_equals_the_auc_of_its_scores(spark, monkeypatch):
+    rng = random.Random(2)
+    rows = [(rng.choice("ab"), rng.choice([0, 0, 1, None]), [float(rng.randrange(30)), rng.random(), 1.0]) for _ in range(900)]
+    scored = spark.createDataFrame(rows, "part string, isFraud int, scores array<double>").repartition(3)
+    flat = scored.select("part", "isFraud", F.posexplode("scores").alias("at", "score"))
+    want = {(r["part"], r["at"]): r["auc"] for r in metrics.roc_auc(flat, by=["part", "at"]).collect()}
+    for size in (10_000, 50):  # one range of scores, and several
+        monkeypatch.setattr(metrics, "ROWS_OF_A_RANGE", size)
+        got = {(r["part"], r["at"]): r["auc"] for r in metrics.staged_roc_auc(scored, lambda df: df, "scores", "part").collect()}
+        assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-12 for k in want)
+
+
+def test_a_fit_that_may_need_all_rounds_is_not_repeated(spark, boosted, monkeypatch):
+    inputs, _ = boosted
+    lengths, fit = [], boosting.fit
+    monkeypatch.setattr(boosting, "fit", lambda rows, params, **more: lengths.append(params.rounds) or fit(rows, params, **more))
+    monkeypatch.setattr(boosting, "best_round", lambda curve, patience: len(curve))
+    boosting.fit_until_patience(inputs, inputs, BoostParams(rounds=10, patience=2, learning_rate=0.5, max_depth=2))
+    assert lengths == [10]
