@@ -160,6 +160,17 @@ def test_threshold_keeps_its_recall_however_low_probabilities_are(highest):
     assert 0.95 <= (findings >= threshold).mean() < 0.97
 
 
+def test_threshold_follows_from_all_candidates(documents, monkeypatch):
+    """Keys are made up for this test; a network that has learned nothing mixes them with the others."""
+    monkeypatch.setattr(secret_scan, "train", lambda *_: secret_scan.CharacterNetwork.new(np.random.default_rng(4)))
+    rng = random.Random(15)
+    words = ["".join(rng.choice("abcdefgh0123456789") for _ in range(rng.randint(14, 40))) + "a1" for _ in range(1200)]
+    texts = [f"{'token =' if i < 600 else 'about'} {word}" for i, word in enumerate(words)]
+    model = secret_scan.fit(documents(texts), max_candidates=60)
+    keys = [secret_scan.windows(text, *secret_scan.candidates(text)[0]) for text in texts[:600]]
+    assert 0.94 < (model.probability(keys) >= model.threshold).mean() < 0.96
+
+
 def test_secrets_odd_rows(odd_documents):
     assert secret_scan.fit(odd_documents) is None
     assert secret_scan.find_secrets(odd_documents, None).count() == odd_documents.count()
