@@ -64,6 +64,15 @@ def test_ordinal_null_unseen_in_train(spark):
     assert rows(out) == [(9, -2)]
 
 
+def test_dictionary_is_fitted_without_sorting_rows(spark):
+    train = spark.createDataFrame([(7, 10, "b"), (3, 10, "a"), (3, 10, "a"), (None, 10, "c"), (1, None, "d"), (9, 4, None)],
+                                  "TransactionID long, TransactionDT long, c string")
+    d = encoding.ordinal_fit(train, ["c"])
+    assert rows(d.select("value", "code", "first_id"), ["code"]) == [("d", 1, 1), (None, 2, 9), ("c", 3, None), ("a", 4, 3),
+                                                                     ("b", 5, 7)]
+    assert "SortAggregate" not in d._jdf.queryExecution().executedPlan().toString()
+
+
 def test_profile_thresholds(spark):
     base = [(i, None if i < 90 else float(i)) for i in range(100)]
     more = [(i, None if i < 91 else float(i)) for i in range(100)]
