@@ -73,6 +73,13 @@ def test_dictionary_is_fitted_without_sorting_rows(spark):
     assert "SortAggregate" not in d._jdf.queryExecution().executedPlan().toString()
 
 
+def test_rows_with_a_common_category_stay_where_they_are(spark):
+    train = spark.createDataFrame([(1, 1, "b"), (2, 2, None)], "TransactionID long, TransactionDT long, c string")
+    coded = encoding.ordinal_encode(train, encoding.ordinal_fit(train, ["c"]), ["c"])
+    plan = coded._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_profile_thresholds(spark):
     base = [(i, None if i < 90 else float(i)) for i in range(100)]
     more = [(i, None if i < 91 else float(i)) for i in range(100)]
