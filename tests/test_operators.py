@@ -99,6 +99,16 @@ def test_screening_finds_nearly_constant_columns_of_any_type(spark):
     assert found == {"text": True, "flag": True, "large": True, "fraction": True, "varied": False}
 
 
+def test_values_are_counted_without_unpivoting_rows(spark):
+    df = spark.createDataFrame([(2 ** 60 + 1, -0.0, "a", True), (2 ** 60, 0.0, None, None), (2 ** 60, float("nan"), "a", True)],
+                               "long long, number double, text string, flag boolean")
+    counts = profile.value_frequencies(df)
+    assert "Generate" not in counts._jdf.queryExecution().toString()
+    assert {(r["column_name"], tuple(r["value"] or ()), r["n"]) for r in counts.collect()} == {
+        ("long", (None, str(2 ** 60 + 1)), 1), ("long", (None, str(2 ** 60)), 2), ("number", (0.0, None), 2), ("number", (), 1),
+        ("text", (None, "a"), 2), ("text", (), 1), ("flag", (None, "true"), 2), ("flag", (), 1)}
+
+
 def test_profile_label_is_protected_and_negative_zero(spark):
     df = spark.createDataFrame([(i, 1 if i < 3 else 0, -0.0 if i % 2 else 0.0) for i in range(100)],
                                "TransactionID long, isFraud int, z double")
