@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from txnrisk.operators.drift import population_stability
 from txnrisk.operators.velocity import DAY, recent_activity
@@ -56,3 +57,16 @@ def test_stability_index_matches_brute_force(spark):
         assert rows[name]["drifted"] == (rows[name]["psi"] > 0.1)
     empty = population_stability(spark.createDataFrame(before, schema), spark.createDataFrame([], schema))
     assert all(r["psi"] is None and r["drifted"] is None for r in empty.collect())
+
+
+def test_stability_index_reads_rows_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def seen(x):
+        read.add(1)
+        return x
+
+    table = spark.range(1000).select(seen("id").alias("x"))
+    assert population_stability(table, table).first()["psi"] == 0
+    assert read.value == 2000

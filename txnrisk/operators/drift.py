@@ -10,6 +10,8 @@ from pyspark.sql import types as T
 
 from txnrisk.columns import ID_COL, TIME_COL
 from txnrisk.operators.positions import running_totals
+from txnrisk.operators.profile import as_number, count_values
+from txnrisk.session import materialize
 
 LEAST_SHARE = 0.0001
 DRIFTED = 0.1
@@ -17,15 +19,8 @@ DRIFTED = 0.1
 
 def _value_counts(df: DataFrame, cols: list[str], name: str) -> DataFrame:
     """Rows of each value of each column, as a number or as text; both are null where the value is missing."""
-
-    def pair(c):
-        number = isinstance(df.schema[c].dataType, T.NumericType)
-        value = F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")) + 0.0 if number else F.lit(None).cast("double")
-        return F.struct(F.lit(c).alias("column_name"), value.alias("number"),
-                        (F.lit(None) if number else F.col(c)).cast("string").alias("text"))
-
-    return (df.select(F.inline(F.array(*map(pair, cols)))).groupBy("column_name", "number", "text")
-            .agg(F.count(F.lit(1)).alias(name)))
+    values = {c: as_number(c) if isinstance(df.schema[c].dataType, T.NumericType) else F.col(c).cast("string") for c in cols}
+    return count_values(df, values).withColumnRenamed("n", name)
 
 
 def _deciles(counts: DataFrame) -> DataFrame:
@@ -50,8 +45,9 @@ def population_stability(before: DataFrame, after: DataFrame, exclude=(ID_COL, T
         _value_counts(after, cols, "after").select(*[F.col(c).alias(f"other_{c}") for c in ("column_name", "number", "text")], "after"),
         reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"other_{c}")) for c in ("column_name", "number", "text")]),
         "full")
-    counts = counts.select(*[F.coalesce(c, f"other_{c}").alias(c) for c in ("column_name", "number", "text")],
-                           *[F.coalesce(c, F.lit(0)).alias(c) for c in ("before", "after")])
+    # stored, since the deciles are found in several passes
+    counts = materialize(counts.select(*[F.coalesce(c, f"other_{c}").alias(c) for c in ("column_name", "number", "text")],
+                                       *[F.coalesce(c, F.lit(0)).alias(c) for c in ("before", "after")]))
     # one row for each column, hence the broadcasts
     binned = counts.join(F.broadcast(_deciles(counts.where("before > 0"))), "column_name", "left")
     tenth = F.size(F.filter(F.coalesce("cuts", F.array().cast("array<double>")), lambda cut: cut < F.col("number")))
