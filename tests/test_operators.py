@@ -99,6 +99,33 @@ def test_screening_finds_nearly_constant_columns_of_any_type(spark):
     assert found == {"text": True, "flag": True, "large": True, "fraction": True, "varied": False}
 
 
+def test_screening_reads_rows_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def seen(x):
+        read.add(1)
+        return x
+
+    df = spark.range(1000).select(seen("id").alias("x"), F.lit(1).alias("one"))
+    assert {r["column_name"]: r["dropped"] for r in profile.screen_columns(df).collect()} == {"x": False, "one": True}
+    assert read.value == 1000
+
+
+def test_screening_counts_a_value_that_does_not_lead_everywhere(spark):
+    def found(others):
+        parts = spark.range(0, 85, 1, 1), spark.range(100, 110, 1, 1)
+        df = parts[0].union(parts[1]).select(F.when(F.col("id") >= 110 - others, F.col("id")).otherwise(7).alias("x"))
+        return profile.screen_columns(df).first()["too_constant"]
+
+    assert found(5) and found(9) and not found(10)
+
+
+def test_screening_of_an_empty_table(spark):
+    row = profile.screen_columns(spark.createDataFrame([], "x double")).first()
+    assert tuple(row) == ("x", False, False, True, True)
+
+
 def test_values_are_counted_without_unpivoting_rows(spark):
     df = spark.createDataFrame([(2 ** 60 + 1, -0.0, "a", True), (2 ** 60, 0.0, None, None), (2 ** 60, float("nan"), "a", True)],
                                "long long, number double, text string, flag boolean")
