@@ -96,3 +96,17 @@ def test_empty_split_is_listed(spark, data_root):
     for job in (ingest.ingest_transactions, ingest.ingest_identity):
         rows = {r["split"]: r for r in job(spark, folder, f"{folder}/out").collect()}
         assert set(rows) == {"train", "test"} and rows["test"]["rows_read"] == rows["test"]["rows_written"] == 0
+
+
+def test_only_keys_delivered_again_are_shuffled(spark, monkeypatch):
+    on = ["split", "TransactionID"]
+    rows = spark.createDataFrame([(split, i % 90, "x" * (i % 7)) for split in ("train", "test") for i in range(100)],
+                                 "split string, TransactionID long, ProductCD string").repartition(5)
+    rows = rows.withColumn("place", F.spark_partition_id()).localCheckpoint()
+    repeated = rows.groupBy(*on).count().where("count > 1").select(*on)
+    kept = ingest._one_each(rows, repeated)
+    assert kept.count() == kept.select(*on).distinct().count() == 180
+    moved = kept.where("TransactionID >= 10").where(F.col("place") != F.spark_partition_id())
+    assert moved.count() == 0
+    monkeypatch.setattr(ingest, "BROADCAST_KEYS", 0)  # too many keys to broadcast
+    assert sorted(r[:2] for r in ingest._one_each(rows, repeated).collect()) == sorted(r[:2] for r in kept.collect())

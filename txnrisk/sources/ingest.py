@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 from txnrisk.columns import ID_COL, LABEL_COL, TIME_COL
 from txnrisk.operators.basic import union_rows
 from txnrisk.operators.quality import identity_coverage
+from txnrisk.session import materialize
 from txnrisk.sources.sinks import write_table
 from txnrisk.sources.tables import SPLITS, read_raw
 
+BROADCAST_KEYS = 1_000_000
+
 
 def transaction_problems(df: DataFrame, labelled: bool) -> F.Column:
     """True for a row that cannot be ingested: missing key, time or amount, negative amount, bad label."""
@@ -41,8 +44,8 @@ def ingest_transactions(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
     rows = reduce(union_rows, frames)  # a column that only one split has is null in the other
     write_table(rows.where("__bad").drop("__bad"), f"{out_dir}/quarantine", partition_by="split")
     valid = rows.where(~F.col("__bad")).drop("__bad")
-    clean_path = write_table(valid.dropDuplicates(["split", ID_COL]), f"{out_dir}/transactions", partition_by="split")
-    copies = valid.groupBy("split", ID_COL).agg((F.count(F.lit(1)) - 1).alias("copies"))
+    copies = materialize(valid.groupBy("split", ID_COL).agg((F.count(F.lit(1)) - 1).alias("copies")).where("copies > 0"))
+    clean_path = write_table(_one_each(valid, copies.select("split", ID_COL)), f"{out_dir}/transactions", partition_by="split")
     repeated = copies.groupBy("split").agg(F.sum("copies").alias("rows_repeated"))
     written = spark.read.schema(valid.schema).parquet(clean_path).groupBy("split").agg(F.count(F.lit(1)).alias("rows_written"))
     counts = rows.groupBy("split").agg(F.count(F.lit(1)).alias("rows_read"),
@@ -51,6 +54,18 @@ def ingest_transactions(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
         "split", "rows_read", "rows_invalid", "rows_repeated", "rows_written")
 
 
+def _one_each(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """One row for each key, given the (stored) keys that have several.
+
+    Only rows with such a key are shuffled, unless these keys are too many to broadcast.
+    """
+    if repeated.count() > BROADCAST_KEYS:
+        return rows.dropDuplicates(repeated.columns)
+    keys = F.broadcast(repeated)
+    several = rows.join(keys, repeated.columns, "left_semi").dropDuplicates(repeated.columns)
+    return rows.join(keys, repeated.columns, "left_anti").unionByName(several)
+
+
 def _for_each_split(spark: SparkSession, *counts: DataFrame) -> DataFrame:
     """The counts side by side, with one row for each split, 0 where it has none."""
     out = spark.createDataFrame([(split,) for split in SPLITS], "split string")
